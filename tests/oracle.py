@@ -1,0 +1,84 @@
+"""Compare a Spark result with the same result stated in SQL and run in DuckDB."""
+
+import decimal
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = [
+    "loan_book", "cities", "customers", "credit_bureau", "loans", "applications",
+    "application_forms", "model_slots", "score_log",
+]
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist())
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
+
+
+def _close(a, b, tol):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
+    return a == b
+
+
+def spark_rows(df):
+    cols = df.columns
+    return cols, [tuple(_norm(r[c]) for c in cols) for r in df.collect()]
+
+
+def duck_rows(con, sql, cols):
+    res = con.execute(sql)
+    names = [d[0] for d in res.description]
+    rows = res.fetchall()
+    idx = [names.index(c) for c in cols]
+    return [tuple(_norm(r[i]) for i in idx) for r in rows]
+
+
+def _round_floats(row):
+    return tuple(round(x, 6) if isinstance(x, float) else x for x in row)
+
+
+def assert_same(df, folder, sql, tol=1e-9):
+    cols, got = spark_rows(df)
+    want = duck_rows(duck(folder), sql, cols)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    got = sorted(got, key=lambda r: _key(_round_floats(r)))
+    want = sorted(want, key=lambda r: _key(_round_floats(r)))
+    for g, w in zip(got, want):
+        assert _close(g, w, tol), f"{g} != {w}"
