@@ -33,7 +33,7 @@ def _norm(v):
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
