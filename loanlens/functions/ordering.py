@@ -120,3 +120,26 @@ def row_positions(df: DataFrame, order_col: str, by: Sequence[str] = ()) -> Data
     d = df.withColumn("__one", F.lit(1))
     d = running_totals(d, order_col, ["__one"], by)
     return d.withColumn("position", F.col("cum___one") - 1).drop("__one", "cum___one")
+
+
+def ordered_positions(df: DataFrame, order_cols: Sequence[str], n_parts: int | None = None) -> DataFrame:
+    """Add ``position``: 0-based rank of each row by ``order_cols`` (any orderable
+    types, unique per row), computed without a single-task sort.
+
+    Rows are range-partitioned on the order, the partitioned frame is
+    checkpointed to shared storage so partition numbers stay fixed, row counts
+    per partition give offsets, and a window inside each partition numbers the rows.
+    """
+    from loanlens.session import cut_lineage
+
+    n_parts = n_parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n_parts, *order_cols).withColumn("__part", F.spark_partition_id()))
+    counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    within = F.row_number().over(Window.partitionBy("__part").orderBy(*order_cols)) - 1
+    return (
+        ranged.join(F.broadcast(offsets), "__part")
+        .withColumn("position", F.col("__off") + within)
+        .drop("__part", "__off")
+    )
