@@ -36,13 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder must be visible to every executor. It is read from the session and
     never invented here.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(value)
-    return value.rstrip("/")
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if value:
+        sc.setCheckpointDir(value)
+        return value.rstrip("/")
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get().rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 
 def cut_lineage(df):
