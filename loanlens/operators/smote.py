@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.ordering import attach_row, row_positions
 from loanlens.operators.sampling import uniform
+from loanlens.session import cut_lineage
 
 K_NEIGHBOURS = 5
 
@@ -53,6 +54,9 @@ def _block_pair_knn(k: int):
 def nearest_neighbours(minority: DataFrame, k: int = K_NEIGHBOURS, blocks: int = 8) -> DataFrame:
     """(query_id, cand_id, dist, rank): each minority row's k nearest other
     minority rows by Euclidean distance, ties by smaller loan_id."""
+    from loanlens.session import ship_package
+
+    ship_package(minority.sparkSession)
     rows = minority.select("loan_id", "features").withColumn(
         "__b", F.pmod(F.xxhash64(F.col("loan_id")), F.lit(blocks)).cast("int")
     )
@@ -75,7 +79,7 @@ def smote(rows: DataFrame, seed: int = 42, k: int = K_NEIGHBOURS, blocks: int =
     drawn from seeded hashes of the synthetic row number.
     """
     spark = rows.sparkSession
-    minority = rows.where(F.col("label") == 1).select("loan_id", "features")
+    minority = cut_lineage(rows.where(F.col("label") == 1).select("loan_id", "features"))
     counts = rows.agg(F.count_if(F.col("label") == 1).alias("__P"), F.count_if(F.col("label") == 0).alias("__Nn"))
     c = counts.first()
     n_new = max(int(c["__Nn"]) - int(c["__P"]), 0)
@@ -93,12 +97,13 @@ def smote(rows: DataFrame, seed: int = 42, k: int = K_NEIGHBOURS, blocks: int =
         uniform(seed, "smote-neighbour", F.col("id")).alias("__un"),
         uniform(seed, "smote-gap", F.col("id")).alias("__u"),
     )
-    x = draws.join(positioned, "position").join(lists, F.col("loan_id") == F.col("query_id"))
+    x = draws.join(positioned, "position")
+    x = x.join(lists, x["loan_id"] == lists["query_id"])
     pick = F.element_at("__nbrs", (F.floor(F.col("__un") * F.size("__nbrs")) + 1).cast("int"))["cand_id"]
     x = x.select("id", F.col("loan_id").alias("x_id"), pick.alias("y_id"), "__u")
-    feats = minority.select("loan_id", "features")
-    x = x.join(feats.withColumnRenamed("loan_id", "x_id").withColumnRenamed("features", "fx"), "x_id")
-    x = x.join(feats.withColumnRenamed("loan_id", "y_id").withColumnRenamed("features", "fy"), "y_id")
+    fx = minority.select(F.col("loan_id").alias("fx_id"), F.col("features").alias("fx")).alias("fx")
+    fy = minority.select(F.col("loan_id").alias("fy_id"), F.col("features").alias("fy")).alias("fy")
+    x = x.join(fx, F.col("x_id") == F.col("fx.fx_id")).join(fy, F.col("y_id") == F.col("fy.fy_id"))
     synth = x.select(
         F.lit(None).cast("bigint").alias("loan_id"), F.lit(True).alias("synthetic"), F.lit(1).alias("label"),
         F.zip_with("fx", "fy", lambda a, b: a + F.col("__u") * (b - a)).alias("features"),

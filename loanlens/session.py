@@ -55,3 +55,46 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Operators that run Python on executors (pandas tasks) call this, so they
+    work however the driver found the package. The archive is built from the
+    installed sources and distributed by Spark's own file server.
+    """
+    import hashlib
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    data = buf.getvalue()
+    digest = hashlib.sha256(data).hexdigest()[:16]
+    root = checkpoint_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local:
+        import tempfile
+        local = tempfile.gettempdir()
+    os.makedirs(os.path.join(local, "pyfiles"), exist_ok=True)
+    path = os.path.join(local, "pyfiles", f"loanlens-{digest}.zip")
+    if not os.path.exists(path):
+        with open(path, "wb") as f:
+            f.write(data)
+    sc.addPyFile(path)
+    _SHIPPED.add(app)

@@ -88,6 +88,9 @@ def scan_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> Da
     ``source_file`` (file name) and ``source_row`` (sheet row, header = 1) are
     filled from the workbook; a cell that cannot be cast becomes NULL.
     """
+    from loanlens.session import ship_package
+
+    ship_package(spark)
     columns = [f.name for f in schema.fields if f.name not in ("source_file", "source_row")]
     out_schema = ", ".join([f"`{c}` string" for c in columns] + ["source_file string", "source_row int"])
 
