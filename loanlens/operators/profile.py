@@ -214,21 +214,21 @@ def redundant_column_scan(flat: DataFrame) -> DataFrame:
         and f.name not in ("loan_status", "source_row")
     )
     pairs = [(a, b) for i, a in enumerate(numeric) for b in numeric[i + 1:]]
+    d = flat.select(*[F.col(c).cast("double").alias(c) for c in numeric])
     aggs = []
     for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
+        # corr and avg skip rows where either side is NULL, so no per-pair masking is needed
         aggs += [
-            F.count_if(both).alias(f"n{i}"),
-            F.corr(x, y).alias(f"c{i}"),
-            F.var_pop(x).alias(f"va{i}"), F.var_pop(y).alias(f"vb{i}"),
-            F.avg(F.abs(x - y)).alias(f"m{i}"),
+            F.count_if(F.col(a).isNotNull() & F.col(b).isNotNull()).alias(f"n{i}"),
+            F.corr(a, b).alias(f"c{i}"),
+            F.avg(F.abs(F.col(a) - F.col(b))).alias(f"m{i}"),
         ]
-    wide = flat.agg(*aggs)
+    wide = d.agg(*aggs)
     rows = [
         F.struct(
             F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"n{i}").cast("bigint").alias("n"),
-            F.when((F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0), F.col(f"c{i}")).alias("corr"),
+            # zero variance makes the correlation NaN; fewer than two rows make it NULL
+            F.when(~F.isnan(F.col(f"c{i}")), F.col(f"c{i}")).alias("corr"),
             F.col(f"m{i}").alias("mean_abs_diff"),
         )
         for i, (a, b) in enumerate(pairs)

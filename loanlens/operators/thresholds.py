@@ -53,10 +53,19 @@ def bayes_threshold(scored: DataFrame) -> DataFrame:
     return agg.select("mean_c_fp", "mean_c_fn", (F.col("mean_c_fp") / (F.col("mean_c_fp") + F.col("mean_c_fn"))).alias("threshold"))
 
 
+def costed(scored: DataFrame) -> DataFrame:
+    """The scored set with its error costs, written once to shared storage when
+    several cutoff policies read it."""
+    from loanlens.session import cut_lineage
+
+    return cut_lineage(with_costs(scored))
+
+
 def grid_table(scored: DataFrame) -> DataFrame:
     """Per grid cutoff: rows, positives and negatives flagged, and the money
     at stake, from one aggregation per grid index and suffix sums over 197 rows."""
-    d = with_costs(scored).withColumn("__g", top_grid_index(F.col("score")))
+    d = scored if "c_fp" in scored.columns else with_costs(scored)
+    d = d.withColumn("__g", top_grid_index(F.col("score")))
     per = d.groupBy("__g").agg(
         F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).alias("pos"),
         F.sum(F.when(F.col("label") == 1, 0).otherwise(1)).alias("neg"),
@@ -82,9 +91,9 @@ def grid_table(scored: DataFrame) -> DataFrame:
     return attach_row(g, totals)
 
 
-def cost_sweep(scored: DataFrame) -> DataFrame:
+def cost_sweep(scored: DataFrame, grid: DataFrame | None = None) -> DataFrame:
     """Cost of approved defaulters and rejected good loans at every grid cutoff, per recovery rate."""
-    g = grid_table(scored)
+    g = grid if grid is not None else grid_table(scored)
     rec = F.explode(F.array(*[F.lit(r) for r in RECOVERY_RATES])).alias("recovery")
     d = g.select("*", rec)
     cost_fn = (F.col("amt_P") - F.col("amt_tp")) * (1 - F.col("recovery"))
@@ -129,7 +138,7 @@ def threshold_metrics_at(scored: DataFrame, cutoff: F.Column) -> list[F.Column]:
 
 def threshold_metrics(scored: DataFrame, cutoff: float = 0.5) -> DataFrame:
     """Approval rate, precision, recall, F1 and cost per applicant at one cutoff."""
-    d = with_costs(scored)
+    d = scored if "c_fp" in scored.columns else with_costs(scored)
     return d.agg(F.round(F.lit(float(cutoff)), 3).alias("threshold"), *threshold_metrics_at(d, F.lit(float(cutoff))))
 
 
@@ -150,17 +159,17 @@ def _grid_f1(g: DataFrame) -> DataFrame:
     return g.withColumn("f1", f1)
 
 
-def f1_threshold(scored: DataFrame) -> DataFrame:
+def f1_threshold(scored: DataFrame, grid: DataFrame | None = None) -> DataFrame:
     """The grid cutoff with the best F1, lowest on ties."""
-    g = _grid_f1(grid_table(scored))
+    g = _grid_f1(grid if grid is not None else grid_table(scored))
     return g.agg(F.max_by(F.struct("threshold", "f1"), F.struct("f1", -F.col("threshold"))).alias("b")).select(
         "b.threshold", "b.f1"
     )
 
 
-def recall_target_threshold(scored: DataFrame, target: float = 0.90) -> DataFrame:
+def recall_target_threshold(scored: DataFrame, target: float = 0.90, grid: DataFrame | None = None) -> DataFrame:
     """The highest grid cutoff whose recall is at least the target, else the first grid point."""
-    g = grid_table(scored).withColumn("recall", F.coalesce(F.try_divide(F.col("tp"), F.col("P").cast("double")), F.lit(0.0)))
+    g = (grid if grid is not None else grid_table(scored)).withColumn("recall", F.coalesce(F.try_divide(F.col("tp"), F.col("P").cast("double")), F.lit(0.0)))
     ok = F.col("recall") >= F.lit(target)
     best = g.agg(
         F.max_by(F.struct("threshold", "recall"), F.when(ok, F.col("threshold"))).alias("hit"),
@@ -171,13 +180,20 @@ def recall_target_threshold(scored: DataFrame, target: float = 0.90) -> DataFram
 
 
 def compare_thresholds(scored: DataFrame) -> DataFrame:
-    """Metrics of five cutoff policies on the same rows, in one pass over them."""
+    """Metrics of five cutoff policies on the same rows, in one pass over them.
+
+    The costed rows and the 197-point grid are computed once and shared by
+    every policy."""
+    from loanlens.session import cut_lineage
+
+    rows = costed(scored)
+    grid = cut_lineage(grid_table(rows))
     policies = {
         "naive_0.5": F.lit(0.5),
-        "youden_j": youden_threshold(scored).select("threshold"),
-        "f1_max": f1_threshold(scored).select("threshold"),
-        "recall_target_90pct": recall_target_threshold(scored).select("threshold"),
-        "cost_minimizing": cost_optimal_threshold(cost_sweep(scored)).where(F.col("recovery") == 0).select(
+        "youden_j": youden_threshold(rows).select("threshold"),
+        "f1_max": f1_threshold(rows, grid).select("threshold"),
+        "recall_target_90pct": recall_target_threshold(rows, grid=grid).select("threshold"),
+        "cost_minimizing": cost_optimal_threshold(cost_sweep(rows, grid)).where(F.col("recovery") == 0).select(
             F.col("recommended").alias("threshold")
         ),
     }
@@ -187,7 +203,7 @@ def compare_thresholds(scored: DataFrame) -> DataFrame:
         if row is None:
             row = scored.sparkSession.range(1).select(p.alias(f"__t{i}"))
         cut = row if cut is None else cut.join(F.broadcast(row))
-    d = attach_row(with_costs(scored), cut)
+    d = attach_row(rows, cut)
     aggs = []
     for i in range(len(policies)):
         cols = threshold_metrics_at(d, F.col(f"__t{i}"))
