@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlens.functions.joins import join_null_safe
 from loanlens.functions.nulls import is_missing
 from loanlens.functions.ordering import attach_row, exact_percentiles, row_positions
 from loanlens.operators import metrics
