@@ -205,34 +205,62 @@ def numeric_profile(hist: DataFrame, cols: Sequence[str] = PROFILE_COLUMNS) -> D
                     "n", "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std"))
 
 
+def _pair_moments(cols: list[str]):
+    """Per Arrow batch: for every column pair, sums over rows where both are present
+    (moments of values centred by the column means, absolute differences of raw values)."""
+    import numpy as np
+    import pandas as pd
+
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    ia = np.array([p[0] for p in pairs])
+    ib = np.array([p[1] for p in pairs])
+
+    def run(batches):
+        for pdf in batches:
+            raw = pdf[cols].to_numpy(dtype=float)
+            mean = pdf[[f"__m_{c}" for c in cols]].to_numpy(dtype=float)[:1]
+            m = ~np.isnan(raw)
+            x0 = np.where(m, raw - mean, 0.0)
+            r0 = np.where(m, raw, 0.0)
+            both = (m[:, ia] & m[:, ib]).astype(float)
+            a, b = x0[:, ia] * both, x0[:, ib] * both
+            yield pd.DataFrame({
+                "a": [cols[i] for i in ia], "b": [cols[j] for j in ib],
+                "n": both.sum(0), "sa": a.sum(0), "sb": b.sum(0), "saa": (a * a).sum(0),
+                "sbb": (b * b).sum(0), "sab": (a * b).sum(0),
+                "sabs": (np.abs(r0[:, ia] - r0[:, ib]) * both).sum(0),
+            })
+    return run
+
+
 def redundant_column_scan(flat: DataFrame) -> DataFrame:
-    """Correlation and mean absolute difference of every pair of numeric columns."""
+    """Correlation and mean absolute difference of every pair of numeric columns,
+    each over the rows where both are present.
+
+    Each Arrow batch contributes its pairwise sums (values centred by the
+    column means first, for numerical accuracy); a grouped sum combines them.
+    """
+    from loanlens.session import ship_package
+
     numeric = sorted(
         f.name for f in flat.schema.fields
         if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DoubleType, T.ShortType))
         and f.name not in ("loan_status", "source_row")
     )
-    pairs = [(a, b) for i, a in enumerate(numeric) for b in numeric[i + 1:]]
+    ship_package(flat.sparkSession)
     d = flat.select(*[F.col(c).cast("double").alias(c) for c in numeric])
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        # corr and avg skip rows where either side is NULL, so no per-pair masking is needed
-        aggs += [
-            F.count_if(F.col(a).isNotNull() & F.col(b).isNotNull()).alias(f"n{i}"),
-            F.corr(a, b).alias(f"c{i}"),
-            F.avg(F.abs(F.col(a) - F.col(b))).alias(f"m{i}"),
-        ]
-    wide = d.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"n{i}").cast("bigint").alias("n"),
-            # zero variance makes the correlation NaN; fewer than two rows make it NULL
-            F.when(~F.isnan(F.col(f"c{i}")), F.col(f"c{i}")).alias("corr"),
-            F.col(f"m{i}").alias("mean_abs_diff"),
-        )
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    means = d.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(f"__m_{c}") for c in numeric])
+    centred = attach_row(d, means)
+    schema = "a string, b string, n double, sa double, sb double, saa double, sbb double, sab double, sabs double"
+    parts = centred.mapInPandas(_pair_moments(numeric), schema)
+    t = parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab", "sabs")])
+    n = F.col("n")
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    va = F.col("saa") - F.col("sa") * F.col("sa") / n
+    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    corr = F.when((n >= 2) & (va > 0) & (vb > 0), cov / F.sqrt(va * vb))
+    return t.select("a", "b", n.cast("bigint").alias("n"), corr.alias("corr"),
+                    F.try_divide(F.col("sabs"), n).alias("mean_abs_diff"))
 
 
 def key_dependency_audit(flat: DataFrame) -> DataFrame:
