@@ -23,7 +23,7 @@ LOAN_VIEW_COLUMNS = [
 ]
 CUSTOMER_VIEW_COLUMNS = [
     "age", "income", "home_ownership", "emp_length", "gender", "marital_status", "education_level",
-    "employment_type", "city_id",
+    "employment_type",
 ]
 BUREAU_VIEW_COLUMNS = [
     "default_on_file", "cred_hist_length", "credit_utilization_ratio", "past_delinquencies", "open_accounts",
@@ -67,22 +67,31 @@ def current_bureau(bureau: DataFrame) -> DataFrame:
     return latest_by(bureau, ["client_id"], order)
 
 
-def ml_features(loans: DataFrame, customers: DataFrame, bureau: DataFrame, cities: DataFrame) -> DataFrame:
+def ml_features(loans: DataFrame, customers: DataFrame, bureau: DataFrame, cities: DataFrame,
+                columns: list[str] | None = None) -> DataFrame:
     """The 25-column modelling table of historical loans.
 
     Loans without a customer or bureau row are dropped; a missing or unknown
-    city gives a NULL country.
+    city gives a NULL country. ``columns`` narrows the view to what a job
+    reads: columns are chosen before the de-duplicating aggregates, whose
+    row structs Catalyst cannot prune afterwards, so only those columns are
+    read from storage.
     """
-    book = historical_book(loans).select(*LOAN_VIEW_COLUMNS)
-    cust = current_customers(customers).select("client_id", *CUSTOMER_VIEW_COLUMNS)
-    bur = current_bureau(bureau).select("client_id", *BUREAU_VIEW_COLUMNS)
-    city = broadcast_if_small(cities.select("city_id", "country"))
-    joined = (
-        book.join(cust, "client_id", "inner")
-        .join(bur, "client_id", "inner")
-        .join(city, "city_id", "left")
-    )
-    return joined.select(*ML_FEATURE_COLUMNS)
+    out = [c for c in ML_FEATURE_COLUMNS if columns is None or c in columns]
+    loan_cols = ["loan_id", "client_id"] + [c for c in LOAN_VIEW_COLUMNS[2:] if c in out]
+    cust_cols = [c for c in CUSTOMER_VIEW_COLUMNS if c in out] + ["city_id"]
+    bur_cols = [c for c in BUREAU_VIEW_COLUMNS if c in out]
+    hist = loans.where(F.col("data_source") == "historical").select("application_ref", *loan_cols)
+    book = first_by(hist, ["application_ref"], ["loan_id"]).select(*loan_cols)
+    cust = latest_by(customers.select("client_id", "created_at", *dict.fromkeys(cust_cols)),
+                     ["client_id"], ["created_at"]).select("client_id", *dict.fromkeys(cust_cols))
+    order = ["cred_hist_length", "past_delinquencies", "open_accounts", "credit_utilization_ratio", "default_on_file"]
+    bur = latest_by(bureau.select("client_id", *order), ["client_id"], order).select("client_id", *bur_cols)
+    joined = book.join(cust, "client_id", "inner").join(bur, "client_id", "inner")
+    if "country" in out:
+        city = broadcast_if_small(cities.select("city_id", "country"))
+        joined = joined.join(city, "city_id", "left")
+    return joined.select(*out)
 
 
 def with_age_bucket_mean(features: DataFrame) -> DataFrame:

@@ -133,8 +133,12 @@ SELECT *, avg(loan_amnt::DOUBLE) OVER (PARTITION BY age // 10) AS avg_loan_amnt_
 FROM ml_features"""
 
 
-def features_of(tables: Tables) -> DataFrame:
-    return views.ml_features(tables.loans, tables.customers, tables.credit_bureau, tables.cities)
+def features_of(tables: Tables, columns: list[str] | None = None) -> DataFrame:
+    """The modelling view, narrowed to ``columns`` when a job reads only some."""
+    return views.ml_features(tables.loans, tables.customers, tables.credit_bureau, tables.cities, columns)
+
+
+SUMMARY_COLUMNS = ["loan_grade", "country", "loan_status", "loan_amnt"]
 
 
 def ml_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,11 +146,11 @@ def ml_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def grade_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.grade_summary(ml_features(spark, folder))
+    return reports.grade_summary(features_of(Tables(spark, folder), ["loan_grade", "loan_status", "loan_amnt"]))
 
 
 def country_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.country_summary(ml_features(spark, folder))
+    return reports.country_summary(features_of(Tables(spark, folder), ["country", "loan_status", "loan_amnt"]))
 
 
 def monthly_disbursement(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +167,8 @@ def city_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def portfolio_kpis(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reports.portfolio_kpis(reports.grade_summary(features_of(t)), reports.monthly_disbursement(t.loans))
+    return reports.portfolio_kpis(reports.grade_summary(features_of(t, SUMMARY_COLUMNS)),
+                                  reports.monthly_disbursement(t.loans))
 
 
 def partial_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,19 +177,21 @@ def partial_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_rate_spread(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return reports.segment_rate_spread(reports.country_summary(features_of(t)), reports.city_summary(_city_rows(t)))
+    return reports.segment_rate_spread(reports.country_summary(features_of(t, SUMMARY_COLUMNS)),
+                                       reports.city_summary(_city_rows(t)))
 
 
 def avg_loan_amnt_by_age_bucket(spark: SparkSession, folder: str) -> DataFrame:
-    return views.avg_loan_amnt_by_age_bucket(ml_features(spark, folder))
+    return views.avg_loan_amnt_by_age_bucket(features_of(Tables(spark, folder), ["loan_id", "age", "loan_amnt"]))
 
 
 def default_rate_by_grade(spark: SparkSession, folder: str) -> DataFrame:
-    return views.default_rate_by_grade(ml_features(spark, folder))
+    return views.default_rate_by_grade(features_of(Tables(spark, folder), ["loan_id", "loan_grade", "loan_status"]))
 
 
 def util_rank_in_country(spark: SparkSession, folder: str) -> DataFrame:
-    return views.util_rank_in_country(ml_features(spark, folder))
+    cols = ["loan_id", "country", "credit_utilization_ratio"]
+    return views.util_rank_in_country(features_of(Tables(spark, folder), cols))
 
 
 def dashboard_aggregates(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +202,7 @@ def write_dashboard(spark: SparkSession, folder: str, out_dir: str) -> dict[str,
     """Write the grade, country, city and monthly reports, the KPI row and the
     month flags as Parquet tables under ``out_dir``; returns their paths."""
     t = Tables(spark, folder)
-    features = features_of(t)
+    features = features_of(t, SUMMARY_COLUMNS)
     monthly = reports.monthly_disbursement(t.loans)
     grades = reports.grade_summary(features)
     city_rows = _city_rows(t)
