@@ -50,9 +50,12 @@ def running_totals(
 
     ``order_col`` must be numeric and non-NULL.
     """
+    from loanlens.session import cut_lineage
+
     by = list(by)
     key = "__rt_key"
-    d = df.withColumn(key, F.col(order_col).cast("double") * F.lit(-1.0 if descending else 1.0))
+    # The input is read three times (cut points, range totals, running sums): materialise it once.
+    d = cut_lineage(df.withColumn(key, F.col(order_col).cast("double") * F.lit(-1.0 if descending else 1.0)))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = d.groupBy(*by).agg(F.percentile_approx(key, probs, 10000).alias("__rt_cuts"))
     d = join_null_safe(d, cuts, by, "inner") if by else attach_row(d, cuts)

@@ -157,6 +157,12 @@ def util_rank_in_country(features: DataFrame) -> DataFrame:
 
 
 def dashboard_aggregates(features: DataFrame) -> DataFrame:
-    """The modelling table plus the three dashboard columns, attached in one chain."""
-    out = with_util_rank(with_grade_default_rate(with_age_bucket_mean(features)))
+    """The modelling table plus the three dashboard columns, attached in one chain.
+
+    The table feeds four branches (three aggregates and the rows they are
+    joined back to), so it is materialised once instead of rebuilt per branch.
+    """
+    from loanlens.session import cut_lineage
+
+    out = with_util_rank(with_grade_default_rate(with_age_bucket_mean(cut_lineage(features))))
     return out.select(*ML_FEATURE_COLUMNS, "avg_loan_amnt_by_age_bucket", "default_rate_by_grade", "util_rank_in_country")

@@ -25,7 +25,7 @@ from loanlens.operators.smote import smote
 from loanlens.operators.treeshap import tree_shap as shap_table
 from loanlens.plans.portfolio import features_of
 from loanlens.schema import APPLICATION_CATEGORICALS, APPLICATION_NUMERICS, model_inputs
-from loanlens.session import checkpoint_root, cut_lineage
+from loanlens.session import checkpoint_root, code_version, cut_lineage
 from loanlens.sources.tables import Tables, table_path
 
 DEFAULT_CUTOFF = 0.53
@@ -322,7 +322,7 @@ class RowCountMismatch(RuntimeError):
 def bundle_path(spark: SparkSession, folder: str, feature_set: str = "at_application",
                 n_trees: int = models.N_TREES) -> str:
     key = _fingerprint(spark, folder, ("loans", "customers", "credit_bureau", "cities"),
-                       f"{feature_set}:{n_trees}:{models.MAX_DEPTH}:{models.STEP_SIZE}:{models.SEED}")
+                       f"{feature_set}:{n_trees}:{models.MAX_DEPTH}:{models.STEP_SIZE}:{models.SEED}:{code_version()}")
     return f"{checkpoint_root(spark)}/bundles/{key}"
 
 

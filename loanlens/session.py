@@ -98,3 +98,19 @@ def ship_package(spark: SparkSession) -> None:
             f.write(data)
     sc.addPyFile(path)
     _SHIPPED.add(app)
+
+
+def code_version() -> str:
+    """A digest of this package's sources, part of the keys of cached models and
+    stream state so that a code change never reuses state built by older code."""
+    import hashlib
+    import os
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha256()
+    for base, _, files in sorted(os.walk(pkg_dir)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(base, name), "rb") as f:
+                    h.update(name.encode() + f.read())
+    return h.hexdigest()[:12]
