@@ -38,3 +38,23 @@ def test_stream_daily_intake_matches_batch(spark, tiny):
     late = got.agg(F.sum("n_late")).first()[0]
     assert late >= 0
     assert got.agg(F.sum("n_applications")).first()[0] == apps.select("seq").distinct().count()
+
+
+def test_stream_upsert_over_several_batches(spark, tiny):
+    from loanlens.streaming.upsert import read_state, run_stream_upsert
+
+    work = tempfile.mkdtemp(prefix="run-")
+    t = Tables(spark, tiny)
+    t.loans.write.parquet(f"{work}/loans.parquet")
+    apps = t.applications
+    # three arrival files; the last one replays part of the first
+    apps.where("seq % 3 = 0").coalesce(1).write.parquet(f"{work}/applications.parquet")
+    apps.where("seq % 3 = 1").coalesce(1).write.mode("append").parquet(f"{work}/applications.parquet")
+    apps.where("seq % 3 = 2 OR seq % 7 = 0").coalesce(1).write.mode("append").parquet(f"{work}/applications.parquet")
+    root = tempfile.mkdtemp(prefix="run-")
+    manifest = run_stream_upsert(spark, work, root, max_files_per_trigger=1)
+    got = read_state(spark, manifest)
+    expected = merge_loans(t.loans, winners(stamp_pending(apps.dropDuplicates(["seq"]))))
+    key = ["application_ref", "client_id", "loan_amnt", "loan_date", "data_source", "loan_status"]
+    assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, expected.select(*key).collect()))
+    assert got.select("loan_id").distinct().count() == got.count()
