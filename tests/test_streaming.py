@@ -58,3 +58,31 @@ def test_stream_upsert_over_several_batches(spark, tiny):
     key = ["application_ref", "client_id", "loan_amnt", "loan_date", "data_source", "loan_status"]
     assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, expected.select(*key).collect()))
     assert got.select("loan_id").distinct().count() == got.count()
+
+
+def test_streamed_decisions_equal_batch(spark, odd):
+    from functools import reduce
+
+    from pyspark.sql import DataFrame
+
+    from loanlens.operators.bundle import load_bundle
+    from loanlens.plans.modelling import decide_forms, ensure_bundle
+    from loanlens.streaming.decisions import run_stream_decisions
+
+    bundle = ensure_bundle(spark, odd, n_trees=20)
+    root = tempfile.mkdtemp(prefix="run-")
+    paths = run_stream_decisions(spark, odd, bundle, root)
+    got = reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in paths])
+    model, _ = load_bundle(spark, bundle)
+    want = decide_forms(Tables(spark, odd).application_forms, model, f"{bundle}/model/classifier")
+    cols = ["form_id", "valid", "errors", "score", "decision", "reasons"]
+    assert sorted(map(str, got.select(*cols).collect())) == sorted(map(str, want.select(*cols).collect()))
+    assert got.select("form_id").distinct().count() == got.count()
+    rows = got.collect()
+    for r in rows:
+        if r["valid"]:
+            assert 0.0 <= r["score"] <= 1.0 and len(r["reasons"]) == 3
+            assert r["decision"] == ("REJECT" if r["score"] >= 0.53 else "APPROVE")
+        else:
+            assert r["errors"] and r["score"] is None and r["decision"] is None and r["reasons"] is None
+    assert len(run_stream_decisions(spark, odd, bundle, root)) == len(paths)
