@@ -1,8 +1,10 @@
 """Streaming intake tracking of the application feed.
 
-Micro-batches land the few columns the report needs, one folder per epoch
-(rewritten whole if a batch is replayed), so the stream keeps no growing
-state. The per-day table is an aggregation over the landed rows in which a
+Micro-batches land the few columns the report needs, partitioned by
+application date, one folder per epoch (rewritten whole if a batch is
+replayed), and record which dates they carry; the stream keeps no growing
+state. The per-day table is then brought up to date for the dates touched
+since it was last computed, reading only those dates' landed folders. A
 replayed application (same seq) counts once and a late one counts toward its
 own application_date.
 """
@@ -16,7 +18,9 @@ from loanlens.sources.streams import read_stream
 from loanlens.streaming import state
 from loanlens.streaming.upsert import stream_root
 
-LANDED_COLUMNS = ["seq", "application_date", "client_id", "received_at"]
+LANDED_SCHEMA = "seq bigint, application_date date, client_id string, received_at timestamp"
+DAILY_SCHEMA = ("application_date date, n_applications bigint, n_clients bigint, n_late bigint, "
+                "first_received timestamp, last_received timestamp")
 
 
 def daily_intake(landed: DataFrame) -> DataFrame:
@@ -32,29 +36,55 @@ def daily_intake(landed: DataFrame) -> DataFrame:
     )
 
 
-def run_intake(spark: SparkSession, folder: str, root: str) -> str:
+def _land(spark: SparkSession, root: str):
     def land(df: DataFrame, epoch: int) -> None:
         path = state.version_path(root, epoch)
         if state.is_committed(spark, path):
             return
-        df.select(*LANDED_COLUMNS).write.mode("overwrite").parquet(f"{path}/landed")
+        rows = df.select("seq", "application_date", "client_id", "received_at")
+        days = sorted(str(r[0]) for r in rows.select("application_date").distinct().collect())
+        rows.withColumn("day", F.col("application_date")).write.mode("overwrite").partitionBy("day").parquet(
+            f"{path}/landed")
+        state.write_json(spark, f"{path}/days.json", days)
         state.commit(spark, path)
+    return land
 
+
+def refresh_daily(spark: SparkSession, root: str) -> dict:
+    """Recompute the per-day rows of dates landed since the last refresh; returns the day manifest."""
+    manifest = state.read_json(spark, f"{root}/daily/manifest.json", {"through": -1, "days": {}})
+    versions = state.committed_versions(spark, root)
+    days_of = {v: state.read_json(spark, f"{state.version_path(root, v)}/days.json", []) for v in versions}
+    touched = sorted({d for v in versions if v > manifest["through"] for d in days_of[v]})
+    if touched:
+        last = versions[-1]
+        paths = [f"{state.version_path(root, v)}/landed/day={d}" for d in touched for v in versions if d in days_of[v]]
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(*paths)
+        out = f"{root}/daily/r{last:012d}"
+        daily_intake(landed).withColumn("day", F.col("application_date")).write.mode("overwrite") \
+            .partitionBy("day").parquet(out)
+        days = dict(manifest["days"])
+        for d in touched:
+            days[d] = f"{out}/day={d}"
+        manifest = {"through": last, "days": days}
+        state.write_json(spark, f"{root}/daily/manifest.json", manifest)
+    return manifest
+
+
+def run_intake(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int | None = None) -> dict:
     query = (
-        read_stream(spark, folder, "applications").writeStream.foreachBatch(land)
+        read_stream(spark, folder, "applications", max_files_per_trigger).writeStream
+        .foreachBatch(_land(spark, root))
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    out = f"{root}/daily"
-    versions = state.committed_versions(spark, root)
-    paths = [f"{state.version_path(root, v)}/landed" for v in versions]
-    landed = spark.read.schema(", ".join(["seq bigint", "application_date date", "client_id string",
-                                          "received_at timestamp"])).parquet(*paths)
-    daily_intake(landed).write.mode("overwrite").parquet(out)
-    return out
+    return refresh_daily(spark, root)
 
 
 def stream_daily_intake(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The per-day intake table after reading the whole feed as a stream."""
     root = root or stream_root(spark, folder, "daily_intake")
-    return spark.read.parquet(run_intake(spark, folder, root))
+    manifest = run_intake(spark, folder, root)
+    if not manifest["days"]:
+        return spark.createDataFrame([], DAILY_SCHEMA)
+    return spark.read.schema(DAILY_SCHEMA).parquet(*manifest["days"].values())

@@ -86,3 +86,21 @@ def test_streamed_decisions_equal_batch(spark, odd):
         else:
             assert r["errors"] and r["score"] is None and r["decision"] is None and r["reasons"] is None
     assert len(run_stream_decisions(spark, odd, bundle, root)) == len(paths)
+
+
+def test_intake_refreshes_only_new_days(spark, tiny):
+    from loanlens.streaming.intake import run_intake
+
+    work = tempfile.mkdtemp(prefix="run-")
+    apps = Tables(spark, tiny).applications
+    apps.where("application_date < date'2026-11-01'").coalesce(1).write.parquet(f"{work}/applications.parquet")
+    root = tempfile.mkdtemp(prefix="run-")
+    first = run_intake(spark, work, root, max_files_per_trigger=1)
+    apps.where("application_date >= date'2026-10-25'").coalesce(1).write.mode("append").parquet(
+        f"{work}/applications.parquet")
+    second = run_intake(spark, work, root, max_files_per_trigger=1)
+    got = spark.read.parquet(*second["days"].values()).drop("day")
+    want = daily_intake(apps.select("seq", "application_date", "client_id", "received_at"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    untouched = [d for d in first["days"] if d < "2026-10-25"]
+    assert untouched and all(first["days"][d] == second["days"][d] for d in untouched)
