@@ -21,6 +21,14 @@ from loanlens.plans.publish import refuse_existing, write_tables
 SOURCE_COLUMNS = ("source_file", "source_row")
 
 
+def first_position(flat: DataFrame) -> DataFrame:
+    """Identical rows once: rows equal in every column but their workbook position
+    collapse to the first position (by source_file, then source_row)."""
+    content = [c for c in flat.columns if c not in SOURCE_COLUMNS]
+    first = flat.groupBy(*content).agg(F.min(F.struct(*SOURCE_COLUMNS)).alias("__pos"))
+    return first.select(*[F.col(f"__pos.{c}").alias(c) if c in SOURCE_COLUMNS else F.col(c) for c in flat.columns])
+
+
 def conflicting_clients(rows: DataFrame) -> DataFrame:
     """Clients whose rows differ in anything but their workbook position."""
     content = [c for c in rows.columns if c not in SOURCE_COLUMNS]
@@ -78,7 +86,7 @@ def run_historical_load(flat: DataFrame, folder: str, as_of: dt.date = clean.DEF
     refuse_existing(spark, folder)
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
-    rows = flat.dropDuplicates()
+    rows = first_position(flat)
     imputed = clean.check_invariants(clean.impute_median(clean.clean_outliers(rows)))
     dated = clean.backfill_loan_dates(imputed, months_back, as_of, seed)
 

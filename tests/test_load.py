@@ -108,14 +108,17 @@ def test_upsert_is_idempotent(spark, sf001, tmp_path):
     assert sorted(map(tuple, second.select(*cols).collect())) == sorted(map(tuple, first.select(*cols).collect()))
 
 
-def test_historical_load_publishes(spark, sf001, tmp_path):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_historical_load_publishes(spark, request, which, tmp_path):
     from loanlens.plans.publish import is_published
+    sf001 = request.getfixturevalue(which)
     out = str(tmp_path / "load")
     loans = L.historical_load(spark, sf001, out_dir=out)
     assert is_published(spark, out)
     n = loans.count()
     assert n > 0 and loans.select("loan_id").distinct().count() == n
     assert loans.select("application_ref").distinct().count() == n
+    assert loans.select("client_id").distinct().count() == n
     tables = {k: spark.read.parquet(f"{out}/{k}") for k in ("cities", "customers", "credit_bureau", "loans")}
     from loanlens.operators.validate import load_quality_report
     assert load_quality_report(tables).count() == 0
