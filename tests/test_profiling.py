@@ -59,3 +59,18 @@ def test_sample_from_profile(spark, sf001):
     assert {r["loan_intent"] for r in rows} <= seen
     clients = {r[0] for r in hist.select("client_id").distinct().collect()}
     assert {r["client_id"] for r in rows} <= clients
+
+
+def test_sample_shares_follow_history(spark, sf001):
+    import math
+
+    n = 20000
+    sample = P.sample_from_profile(spark, sf001, n=n, seed=3)
+    hist = spark.read.parquet(f"{sf001}/loans.parquet").where("data_source = 'historical'")
+    for col in ("loan_intent", "loan_grade", "loan_term_months"):
+        h = hist.where(F.col(col).isNotNull()).groupBy(F.col(col).cast("string").alias("v")).count().collect()
+        total = sum(r["count"] for r in h)
+        got = {r["v"]: r["count"] / n for r in sample.groupBy(F.col(col).cast("string").alias("v")).count().collect()}
+        for r in h:
+            p = r["count"] / total
+            assert abs(got.get(r["v"], 0.0) - p) <= 0.01 + 4 * math.sqrt(p * (1 - p) / n)
