@@ -165,7 +165,7 @@ SELECT DISTINCT client_id, application_date,
 FROM applications"""
 
 STAMP_PENDING_SQL = """
-SELECT *, substr(sha256(client_id || '-' || strftime(application_date, '%Y-%m-%d')), 1, 32) AS application_ref,
+SELECT * REPLACE (received_at::TIMESTAMP AS received_at), substr(sha256(client_id || '-' || strftime(application_date, '%Y-%m-%d')), 1, 32) AS application_ref,
        application_date AS loan_date, 'synthetic_daily' AS data_source, NULL::SMALLINT AS loan_status
 FROM applications"""
 
