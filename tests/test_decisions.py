@@ -1,7 +1,7 @@
 import pytest
 
 from loanlens.plans import decisions as d
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (d.roc_auc, d.ROC_AUC_SQL),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanlens.operators import clean, ingest
 from loanlens.plans import load as L
 from loanlens.sources.tables import Tables
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (L.read_loan_book, L.READ_LOAN_BOOK_SQL),

@@ -10,7 +10,7 @@ from loanlens.operators.bundle import validate_manifest
 from loanlens.operators.smote import nearest_neighbours, smote
 from loanlens.plans import modelling as M
 from loanlens.plans.portfolio import ml_features
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (M.select_feature_set, M.SELECT_FEATURE_SET_SQL),

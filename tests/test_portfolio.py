@@ -1,7 +1,7 @@
 import pytest
 
 from loanlens.plans import portfolio
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (portfolio.ml_features, portfolio.ML_FEATURES_SQL),

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from loanlens.plans import profiling as P
 from loanlens.plans.portfolio import ml_features
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (P.null_profile, P.NULL_PROFILE_SQL),
