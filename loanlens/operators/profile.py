@@ -352,6 +352,10 @@ def block_default_rates(features: DataFrame, k: int = 5) -> DataFrame:
 def leakage_report(features: DataFrame) -> DataFrame:
     """Per candidate column: default-rate spread, single-feature AUC and the lowest
     variance ratio with its partner column."""
+    from loanlens.session import cut_lineage
+
+    # Three scans read the same rows: build them once.
+    features = cut_lineage(features)
     cands = [f for f in features.schema.fields if f.name not in ("loan_id", "client_id", "loan_status")]
     kinds = features.sparkSession.createDataFrame(
         [(f.name, "categorical" if isinstance(f.dataType, T.StringType) else "numeric") for f in cands],
