@@ -37,3 +37,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The small side of a join whose size is only known once it is computed
+    (a per-group aggregate joined back to its rows).
+
+    With adaptive execution on, Spark measures the materialised side and
+    broadcasts it only if it is small, so nothing is done here; without it,
+    the side is counted first and broadcast only under ``max_rows``.
+    """
+    conf = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true")
+    if str(conf).lower() == "true":
+        return df
+    return broadcast_if_small(df, max_rows)

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.joins import broadcast_if_small, join_null_safe
+from loanlens.functions.joins import join_null_safe, small_side
 
 DEFAULT_BUCKETS = 64
 
@@ -58,8 +58,8 @@ def running_totals(
     d = cut_lineage(df.withColumn(key, F.col(order_col).cast("double") * F.lit(-1.0 if descending else 1.0)))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = d.groupBy(*by).agg(F.percentile_approx(key, probs, 10000).alias("__rt_cuts"))
-    # One row of cut points per group, and one offset per (group, range): small, broadcast after a check.
-    d = join_null_safe(d, broadcast_if_small(cuts), by, "inner") if by else attach_row(d, cuts)
+    # One row of cut points per group, and one offset per (group, range): small, broadcast once their size is known.
+    d = join_null_safe(d, small_side(cuts), by, "inner") if by else attach_row(d, cuts)
     d = d.withColumn("__rt_b", F.size(F.filter("__rt_cuts", lambda c: c < F.col(key)))).drop("__rt_cuts")
 
     totals = d.groupBy(*by, "__rt_b").agg(*[F.sum(c).alias(f"__rt_t_{c}") for c in sum_cols])
@@ -67,7 +67,7 @@ def running_totals(
     offsets = totals.select(
         *by, "__rt_b", *[F.coalesce(F.sum(f"__rt_t_{c}").over(before), F.lit(0)).alias(f"__rt_o_{c}") for c in sum_cols]
     )
-    d = join_null_safe(d, broadcast_if_small(offsets), [*by, "__rt_b"], "inner")
+    d = join_null_safe(d, small_side(offsets), [*by, "__rt_b"], "inner")
     upto = Window.partitionBy(*by, "__rt_b").orderBy(key).rangeBetween(Window.unboundedPreceding, 0)
     d = d.withColumns({f"{prefix}{c}": F.col(f"__rt_o_{c}") + F.sum(c).over(upto) for c in sum_cols})
     return d.drop(key, "__rt_b", *[f"__rt_o_{c}" for c in sum_cols])
@@ -91,7 +91,7 @@ def exact_percentiles(
     vc = value_counts(df, value_col, by).withColumn("__v", F.col(value_col).cast("double"))
     vc = running_totals(vc, "__v", ["n"], by)
     totals = vc.groupBy(*by).agg(F.sum("n").alias("__N"))
-    vc = join_null_safe(vc, broadcast_if_small(totals), by, "inner") if by else attach_row(vc, totals)
+    vc = join_null_safe(vc, small_side(totals), by, "inner") if by else attach_row(vc, totals)
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
     x = vc.select(*by, "__v", "n", "cum_n", "__N", F.explode(probs_arr).alias("p"))
     h = F.col("p") * (F.col("__N") - 1)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlens.functions.joins import broadcast_if_small
+from loanlens.functions.joins import small_side
 from loanlens.functions.nulls import is_missing
 from loanlens.functions.ordering import attach_row, exact_percentiles, row_positions
 from loanlens.operators import metrics
@@ -153,7 +153,7 @@ def box_stats_by_group(features: DataFrame, value: str = "loan_int_rate", group:
         F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
         F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
     )
-    j = d.join(broadcast_if_small(q), group)
+    j = d.join(small_side(q), group)
     lo_fence = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi_fence = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     return j.groupBy(group).agg(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.joins import broadcast_if_small, join_null_safe
+from loanlens.functions.joins import broadcast_if_small, join_null_safe, small_side
 from loanlens.functions.ordering import running_totals
 from loanlens.schema import ML_FEATURE_COLUMNS
 
@@ -100,7 +100,7 @@ def with_age_bucket_mean(features: DataFrame) -> DataFrame:
     means = f.groupBy("__age_bucket").agg(
         F.avg(F.col("loan_amnt").cast("double")).alias("avg_loan_amnt_by_age_bucket")
     )
-    return join_null_safe(f, broadcast_if_small(means), ["__age_bucket"], "inner").drop("__age_bucket")
+    return join_null_safe(f, small_side(means), ["__age_bucket"], "inner").drop("__age_bucket")
 
 
 def with_grade_default_rate(features: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def with_grade_default_rate(features: DataFrame) -> DataFrame:
     rates = features.groupBy("loan_grade").agg(
         F.avg(F.col("loan_status").cast("double")).alias("default_rate_by_grade")
     )
-    return join_null_safe(features, broadcast_if_small(rates), ["loan_grade"], "inner")
+    return join_null_safe(features, small_side(rates), ["loan_grade"], "inner")
 
 
 def with_util_rank(features: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def with_util_rank(features: DataFrame) -> DataFrame:
         F.lit(None).cast("decimal(5,4)").alias("credit_utilization_ratio"),
         F.lit(1).cast("bigint").alias("util_rank_in_country"),
     )
-    ranks = broadcast_if_small(ranked.unionByName(null_ranks))
+    ranks = small_side(ranked.unionByName(null_ranks))
     return join_null_safe(features, ranks, ["country", "credit_utilization_ratio"], "inner")
 
 
