@@ -1,25 +1,45 @@
 """SMOTE oversampling with exact nearest neighbours (Chawla et al., 2002).
 
-Exact k-nearest-neighbour search among minority rows is split into blocks:
-every minority row is hashed to one of B blocks, and each (query block,
-candidate block) pair is one pandas task that computes a distance matrix and
-keeps only each query's k best candidates. A per-query window then merges
-the B partial lists. Work per task is bounded by the block sizes, and only
-k candidates per query ever leave a task.
+The exact k-nearest-neighbour search among minority rows avoids comparing
+every pair:
+
+* Identical feature vectors are collapsed first. Only the k + 1 smallest
+  loan_ids of each vector take part in the search (a group-limited window,
+  so a vector shared by a third of the rows is cut down map-side); every
+  other copy's neighbours are the k smallest copies of its own vector, at
+  distance 0.
+* The remaining rows are assigned to the nearest of M pivots (rows with the
+  smallest hash, M growing with the data). A cell's radius and the
+  distances to the pivots give each query a proven upper bound on its k-th
+  neighbour distance and a lower bound on its distance to any row in each
+  other cell, so a query only visits cells that can hold a neighbour.
+* Large cells are split into hash blocks of bounded size; each (cell, block,
+  query block) group is one pandas task that computes a distance matrix and
+  keeps only each query's k best candidates. A group-limited window merges
+  the partial lists.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.joins import small_side
 from loanlens.functions.ordering import attach_row, row_positions
 from loanlens.operators.sampling import uniform
 from loanlens.session import cut_lineage
 
 K_NEIGHBOURS = 5
+# Rows per candidate block and per query block in one pandas task.
+BLOCK_ROWS = 20_000
+# Upper limit on pivots; the pivot-to-pivot matrix (MAX_PIVOTS^2 doubles) is held per task.
+MAX_PIVOTS = 2048
+# Relative slack on the pruning bounds, so rounding never drops a true neighbour.
+_SLACK = 1e-9
 
 
 def _block_pair_knn(k: int):
@@ -51,26 +71,146 @@ def _block_pair_knn(k: int):
     return run
 
 
-def nearest_neighbours(minority: DataFrame, k: int = K_NEIGHBOURS, blocks: int = 8) -> DataFrame:
+def _pivot_distances(x: np.ndarray, piv: np.ndarray) -> np.ndarray:
+    out = np.empty((len(x), len(piv)))
+    step = max(1, 2_000_000 // max(1, piv.size))
+    for s in range(0, len(x), step):
+        out[s:s + step] = np.sqrt(((x[s:s + step, None, :] - piv[None, :, :]) ** 2).sum(2))
+    return out
+
+
+def _features(batch: pd.DataFrame, dims: int) -> np.ndarray:
+    if batch.empty:
+        return np.empty((0, dims))
+    return np.stack(batch["features"].to_numpy()).astype(float)
+
+
+def _assign_cells(piv: np.ndarray):
+    """Each row's nearest pivot (lowest index on ties) and its distance to it."""
+    def run(batches):
+        for b in batches:
+            d = _pivot_distances(_features(b, piv.shape[1]), piv)
+            cell = d.argmin(1) if len(b) else np.empty(0, dtype=int)
+            yield pd.DataFrame({"loan_id": b["loan_id"], "features": b["features"],
+                                "cell": cell.astype("int32"), "d_own": d[np.arange(len(b)), cell]})
+    return run
+
+
+def _target_cells(piv: np.ndarray, piv_ids: np.ndarray, n_cell: np.ndarray, radius: np.ndarray, k: int):
+    """For each query row, the cells that may hold one of its k nearest rows.
+
+    Upper bound on the k-th neighbour distance: the k-th nearest pivot other
+    than the row itself (pivots are rows), or the own-cell diameter bound
+    d_own + R_own when the own cell holds k others. Lower bound for a row y
+    in cell c: max(d(x, p_c) - R_c, distance from x to the bisector of its
+    own pivot and p_c), since y is no farther from p_c than from x's pivot.
+    """
+    pp = _pivot_distances(piv, piv)
+    alive = n_cell > 0
+
+    def run(batches):
+        for b in batches:
+            x = _features(b, piv.shape[1])
+            ids = b["loan_id"].to_numpy()
+            own = b["cell"].to_numpy().astype(int)
+            out_id, out_cell = [], []
+            step = max(1, 1_000_000 // max(1, len(piv)))
+            for s in range(0, len(x), step):
+                d = _pivot_distances(x[s:s + step], piv)
+                rows = np.arange(len(d))
+                o = own[s:s + step]
+                d_own = d[rows, o]
+                others = np.where(piv_ids[None, :] == ids[s:s + step, None], np.inf, d)
+                ub = np.full(len(d), np.inf)
+                if len(piv) >= k:
+                    ub = np.partition(others, k - 1, axis=1)[:, k - 1]
+                full = n_cell[o] >= k + 1
+                ub = np.where(full, np.minimum(ub, d_own + radius[o]), ub)
+                gap = pp[o]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    plane = np.where(gap > 0, (d ** 2 - d_own[:, None] ** 2) / (2 * gap), 0.0)
+                lb = np.maximum(d - radius[None, :], plane)
+                tol = ub * (1 + _SLACK) + _SLACK
+                need = (lb <= tol[:, None]) & alive[None, :]
+                need[rows, o] = True
+                r, c = np.nonzero(need)
+                out_id.append(ids[s:s + step][r])
+                out_cell.append(c.astype("int32"))
+            cat_id = np.concatenate(out_id) if out_id else np.empty(0, dtype="int64")
+            cat_cell = np.concatenate(out_cell) if out_cell else np.empty(0, dtype="int32")
+            yield pd.DataFrame({"loan_id": cat_id, "cell": cat_cell})
+    return run
+
+
+def _lookup(values: np.ndarray, index: str):
+    """values[index] as a column, for a short per-cell table."""
+    return F.element_at(F.array(*[F.lit(int(v)) for v in values]), F.col(index) + 1)
+
+
+def nearest_neighbours(minority: DataFrame, k: int = K_NEIGHBOURS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(query_id, cand_id, dist, rank): each minority row's k nearest other
     minority rows by Euclidean distance, ties by smaller loan_id."""
     from loanlens.session import ship_package
 
-    ship_package(minority.sparkSession)
-    rows = minority.select("loan_id", "features").withColumn(
-        "__b", F.pmod(F.xxhash64(F.col("loan_id")), F.lit(blocks)).cast("int")
+    spark = minority.sparkSession
+    ship_package(spark)
+    rows = minority.select("loan_id", "features")
+
+    # Copies beyond the k + 1 smallest ids of a vector never win a tie.
+    copy_w = Window.partitionBy("features").orderBy("loan_id")
+    search = cut_lineage(rows.withColumn("__copy", F.row_number().over(copy_w)).where(F.col("__copy") <= k + 1))
+    crowded = search.groupBy("features").agg(
+        F.max("__copy").alias("__n"), F.max("loan_id").alias("__last"),
+        F.array_sort(F.collect_list(F.struct("__copy", "loan_id"))).alias("__ids"),
+    ).where(F.col("__n") == k + 1)
+    extra = rows.join(small_side(crowded), "features").where(F.col("loan_id") > F.col("__last"))
+    extra = extra.select(F.col("loan_id").alias("query_id"), F.posexplode(F.slice("__ids", 1, k)).alias("__p", "__e"))
+    extra = extra.select("query_id", F.col("__e.loan_id").alias("cand_id"), F.lit(0.0).alias("dist"),
+                         (F.col("__p") + 1).alias("rank"))
+
+    n = search.count()
+    if n == 0:
+        return extra
+    m = max(1, min(MAX_PIVOTS, math.ceil(n / block_rows)))
+    # Pivots: the m search rows with the smallest hash, a bounded top-m.
+    pivots = search.orderBy(F.xxhash64(F.lit("knn-pivot"), "loan_id"), "loan_id").limit(m).collect()
+    piv = np.array([list(r["features"]) for r in pivots], dtype=float)
+    piv_ids = np.array([r["loan_id"] for r in pivots])
+    assigned = cut_lineage(search.select("loan_id", "features").mapInPandas(
+        _assign_cells(piv), "loan_id long, features array<double>, cell int, d_own double"))
+    stats = assigned.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("d_own").alias("r")).collect()
+    n_cell, radius = np.zeros(len(piv), dtype=int), np.zeros(len(piv))
+    for s in stats:
+        n_cell[s["cell"]], radius[s["cell"]] = s["n"], s["r"]
+
+    targets = cut_lineage(assigned.select("loan_id", "features", "cell").mapInPandas(
+        _target_cells(piv, piv_ids, n_cell, radius, k), "loan_id long, cell int"))
+    visits = np.zeros(len(piv), dtype=int)
+    for s in targets.groupBy("cell").count().collect():
+        visits[s["cell"]] = s["count"]
+    n_sub = np.maximum(1, -(-n_cell // block_rows))
+    n_qry = np.maximum(1, -(-visits // block_rows))
+
+    queries = targets.join(assigned.select("loan_id", F.col("features").alias("__f")), "loan_id").select(
+        "loan_id", F.col("__f").alias("features"), "cell",
+        F.explode(F.sequence(F.lit(0), _lookup(n_sub, "cell") - 1)).alias("sub"),
+        F.pmod(F.xxhash64(F.lit("knn-query"), "loan_id"), _lookup(n_qry, "cell")).cast("int").alias("qs"),
+    )
+    candidates = assigned.select(
+        F.col("loan_id").alias("loan_id"), F.col("features").alias("features"), F.col("cell").alias("cell"),
+        F.pmod(F.xxhash64(F.lit("knn-cand"), "loan_id"), _lookup(n_sub, "cell")).cast("int").alias("sub"),
+        F.explode(F.sequence(F.lit(0), _lookup(n_qry, "cell") - 1)).alias("qs"),
     )
-    others = F.array([F.lit(i) for i in range(blocks)])
-    as_query = rows.select("loan_id", "features", F.col("__b").alias("qb"), F.explode(others).alias("cb"))
-    as_cand = rows.select("loan_id", "features", F.explode(others).alias("qb"), F.col("__b").alias("cb"))
-    partial = as_query.groupBy("qb", "cb").cogroup(as_cand.groupBy("qb", "cb")).applyInPandas(
+    keys = ["cell", "sub", "qs"]
+    partial = queries.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(
         _block_pair_knn(k), "query_id long, cand_id long, dist double"
     )
     w = Window.partitionBy("query_id").orderBy("dist", "cand_id")
-    return partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    found = partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return found.unionByName(extra)
 
 
-def smote(rows: DataFrame, seed: int = 42, k: int = K_NEIGHBOURS, blocks: int = 8) -> DataFrame:
+def smote(rows: DataFrame, seed: int = 42, k: int = K_NEIGHBOURS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All input rows (synthetic false) plus n_neg - n_pos synthetic defaults.
 
     ``rows`` holds loan_id, label (0/1) and features (array<double>). Each
@@ -86,7 +226,7 @@ def smote(rows: DataFrame, seed: int = 42, k: int = K_NEIGHBOURS, blocks: int =
     base = rows.select("loan_id", F.lit(False).alias("synthetic"), F.col("label").cast("int"), "features")
     if n_new == 0 or c["__P"] < 2:
         return base
-    knn = nearest_neighbours(minority, k, blocks)
+    knn = nearest_neighbours(minority, k, block_rows)
     lists = knn.groupBy("query_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "cand_id"))).alias("__nbrs")
     )

@@ -94,19 +94,40 @@ def test_logistic_matches_direct_solve(spark, sf001):
     assert np.allclose(got, beta, atol=1e-4)
 
 
-def test_smote_neighbours_match_brute_force(spark):
-    rng = np.random.default_rng(3)
-    pts = rng.normal(size=(60, 3)).round(1)  # rounding creates ties
-    rows = spark.createDataFrame([(i, 1, [float(v) for v in p]) for i, p in enumerate(pts)],
-                                 "loan_id long, label int, features array<double>")
-    knn = nearest_neighbours(rows.select("loan_id", "features"), k=5, blocks=4).collect()
-    got = {}
-    for r in knn:
-        got.setdefault(r["query_id"], []).append((r["rank"], r["cand_id"]))
+def _brute_force_knn(pts, k):
+    out = {}
     for i, p in enumerate(pts):
         d = np.sqrt(((pts - p) ** 2).sum(1))
-        order = sorted((d[j], j) for j in range(len(pts)) if j != i)[:5]
-        assert [c for _, c in sorted(got[i])] == [j for _, j in order]
+        out[i] = [j for _, j in sorted((d[j], j) for j in range(len(pts)) if j != i)[:k]]
+    return out
+
+
+def _knn_lists(spark, pts, block_rows):
+    rows = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)],
+                                 "loan_id long, features array<double>")
+    got = {}
+    for r in nearest_neighbours(rows, k=5, block_rows=block_rows).collect():
+        got.setdefault(r["query_id"], []).append((r["rank"], r["cand_id"]))
+    return {q: [c for _, c in sorted(v)] for q, v in got.items()}
+
+
+@pytest.mark.parametrize("block_rows", [8, 1000])
+def test_smote_neighbours_match_brute_force(spark, block_rows):
+    rng = np.random.default_rng(3)
+    pts = rng.normal(size=(60, 3)).round(1)  # rounding creates ties
+    want = _brute_force_knn(pts, 5)
+    assert _knn_lists(spark, pts, block_rows) == want
+
+
+def test_smote_neighbours_with_hot_duplicate_vector(spark):
+    # A third of the rows share one vector; a few vectors repeat up to the tie limit.
+    rng = np.random.default_rng(11)
+    base = rng.normal(size=(40, 4)).round(1)
+    pts = np.vstack([base, np.repeat(base[:1], 25, axis=0), np.repeat(base[1:2], 6, axis=0),
+                     np.repeat(base[2:3], 3, axis=0)])
+    pts = pts[rng.permutation(len(pts))]
+    want = _brute_force_knn(pts, 5)
+    assert _knn_lists(spark, pts, 6) == want
 
 
 def test_smote_balances_and_interpolates(spark):
