@@ -90,13 +90,23 @@ def ship_package(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     local = root[len("file:"):] if root.startswith("file:") else root
     if "://" in local:
-        import tempfile
-        local = tempfile.gettempdir()
-    os.makedirs(os.path.join(local, "pyfiles"), exist_ok=True)
-    path = os.path.join(local, "pyfiles", f"loanlens-{digest}.zip")
-    if not os.path.exists(path):
-        with open(path, "wb") as f:
-            f.write(data)
+        # a cluster filesystem: write through Hadoop so every node can fetch it
+        path = f"{root}/pyfiles/loanlens-{digest}.zip"
+        jvm = sc._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            out = fs.create(hpath, True)
+            try:
+                out.write(bytearray(data))
+            finally:
+                out.close()
+    else:
+        os.makedirs(os.path.join(local, "pyfiles"), exist_ok=True)
+        path = os.path.join(local, "pyfiles", f"loanlens-{digest}.zip")
+        if not os.path.exists(path):
+            with open(path, "wb") as f:
+                f.write(data)
     sc.addPyFile(path)
     _SHIPPED.add(app)
 
