@@ -6,7 +6,7 @@ summed as decimals so totals are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.joins import broadcast_if_small
@@ -45,6 +45,31 @@ def monthly_disbursement(loans: DataFrame) -> DataFrame:
     )
 
 
+def vintage_default_rates(book: DataFrame) -> DataFrame:
+    """Per origination month and grade: loans, labelled loans, defaults, their
+    rate and the amount lent, plus the grade's running default rate over every
+    month up to this one (a vintage curve).
+
+    The loans are first reduced to one row per (month, grade), so the running
+    totals run over a calendar's worth of rows per grade, never over loans.
+    """
+    per = book.groupBy(F.trunc("loan_date", "month").alias("month"), "loan_grade").agg(
+        F.count(F.lit(1)).alias("n_loans"),
+        F.count("loan_status").alias("n_labelled"),
+        F.coalesce(F.sum(F.col("loan_status").cast("bigint")), F.lit(0)).cast("bigint").alias("n_defaults"),
+        F.sum("loan_amnt").cast("decimal(24,2)").alias("total_disbursed"),
+    )
+    upto = Window.partitionBy("loan_grade").orderBy(F.asc_nulls_first("month")).rowsBetween(
+        Window.unboundedPreceding, 0)
+    cum_def, cum_lab = F.sum("n_defaults").over(upto), F.sum("n_labelled").over(upto)
+    return per.select(
+        "month", "loan_grade", "n_loans", "n_labelled", "n_defaults",
+        F.when(F.col("n_labelled") > 0, F.col("n_defaults") / F.col("n_labelled")).alias("default_rate"),
+        "total_disbursed",
+        F.when(cum_lab > 0, cum_def / cum_lab).alias("cum_default_rate"),
+    ).orderBy("loan_grade", "month")
+
+
 def historical_city_rows(loans: DataFrame, customers: DataFrame, cities: DataFrame) -> DataFrame:
     """Historical loans with their borrower's city; loans whose client or city is unknown are dropped."""
     book = historical_book(loans).select("client_id", "loan_status", "loan_amnt")

@@ -63,6 +63,20 @@ SELECT date_trunc('month', loan_date)::DATE AS month, data_source,
        min(loan_date) AS first_day, max(loan_date) AS last_day
 FROM loans GROUP BY 1, 2"""
 
+VINTAGE_DEFAULT_RATES_SQL = ML_FEATURES_CTE + """
+, per AS (
+  SELECT date_trunc('month', loan_date)::DATE AS month, loan_grade, count(*)::BIGINT AS n_loans,
+         count(loan_status)::BIGINT AS n_labelled, coalesce(sum(loan_status), 0)::BIGINT AS n_defaults,
+         sum(loan_amnt)::DECIMAL(24,2) AS total_disbursed
+  FROM hist GROUP BY 1, 2
+)
+SELECT month, loan_grade, n_loans, n_labelled, n_defaults,
+       CASE WHEN n_labelled > 0 THEN n_defaults / n_labelled END::DOUBLE AS default_rate, total_disbursed,
+       CASE WHEN sum(n_labelled) OVER w > 0 THEN sum(n_defaults) OVER w / sum(n_labelled) OVER w END::DOUBLE
+         AS cum_default_rate
+FROM per
+WINDOW w AS (PARTITION BY loan_grade ORDER BY month NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
 CITY_ROWS_CTE = ML_FEATURES_CTE + """
 , city_rows AS (
   SELECT ci.city, ci.country, ci.latitude::DOUBLE AS latitude, ci.longitude::DOUBLE AS longitude,
@@ -161,6 +175,11 @@ def _city_rows(t: Tables) -> DataFrame:
     return reports.historical_city_rows(t.loans, t.customers, t.cities)
 
 
+def vintage_default_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rates of the historical book by origination month and grade, with running rates."""
+    return reports.vintage_default_rates(views.historical_book(Tables(spark, folder).loans))
+
+
 def city_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.city_summary(_city_rows(Tables(spark, folder)))
 

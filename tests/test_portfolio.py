@@ -16,6 +16,7 @@ CASES = [
     (portfolio.default_rate_by_grade, portfolio.DEFAULT_RATE_BY_GRADE_SQL),
     (portfolio.util_rank_in_country, portfolio.UTIL_RANK_IN_COUNTRY_SQL),
     (portfolio.dashboard_aggregates, portfolio.DASHBOARD_AGGREGATES_SQL),
+    (portfolio.vintage_default_rates, portfolio.VINTAGE_DEFAULT_RATES_SQL),
 ]
 
 
