@@ -124,3 +124,54 @@ def test_historical_load_publishes(spark, request, which, tmp_path):
     assert load_quality_report(tables).count() == 0
     with pytest.raises(FileExistsError):
         L.historical_load(spark, sf001, out_dir=out)
+
+
+def _half_away(v, dtype):
+    """Python restatement of a decimal column's rounding: (value or None, fits)."""
+    import decimal
+
+    if v is None:
+        return None, True
+    if dtype == "smallint":
+        n = int(v)
+        return (n, True) if -32768 <= n <= 32767 else (None, False)
+    prec, scale = (int(x) for x in dtype[len("decimal("):-1].split(","))
+    q = decimal.Decimal(repr(float(v))).quantize(decimal.Decimal(1).scaleb(-scale), rounding=decimal.ROUND_HALF_UP)
+    return (q, True) if abs(q) < decimal.Decimal(10) ** (prec - scale) else (None, False)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_conform_types_match_python_rounding(spark, request, which):
+    from loanlens import schema
+    from loanlens.operators import normalize
+
+    frame = L.split_tables(spark, request.getfixturevalue(which))
+    # made-up rows past each type's range and on rounding halves
+    extra = frame.limit(3).withColumns({
+        "application_ref": F.concat(F.lit("made-up-"), F.monotonically_increasing_id().cast("string")),
+        "loan_amnt": F.lit(1e13), "loan_term_months": F.lit(40000), "debt_to_income_ratio": F.lit(-0.00005),
+        "loan_int_rate": F.lit(12.345), "loan_percent_income": F.lit(123.4), "data_source": F.lit(None),
+    })
+    frame = frame.unionByName(extra.select(*frame.columns))
+    load_time = dt.datetime(2026, 12, 31, 8, 0, 0)
+    got = normalize.conform_loans(frame, load_time).collect()
+    types = {f.name: f.dataType.simpleString() for f in schema.TABLES["loans"].fields}
+    targets = sorted(c for c, t in types.items() if t == "smallint" or t.startswith("decimal"))
+    want = []
+    for r in frame.collect():
+        row, failed = r.asDict(), []
+        for c in targets:
+            v, fits = _half_away(row[c], types[c])
+            row[c] = v
+            if not fits:
+                failed.append(c)
+        row["data_source"] = row["data_source"] or "historical"
+        want.append((row["application_ref"], tuple(row[c] for c in targets), row["data_source"], tuple(failed)))
+    have = [(r["application_ref"], tuple(r[c] for c in targets), r["data_source"], tuple(r["failed"]))
+            for r in got]
+    assert sorted(have, key=repr) == sorted(want, key=repr)
+    assert {r["created_at"] for r in got} == {load_time}
+    made_up = [r for r in got if r["application_ref"].startswith("made-up-")]
+    assert made_up and all(r["failed"] == ["loan_amnt", "loan_percent_income", "loan_term_months"] for r in made_up)
+    assert all(str(r["debt_to_income_ratio"]) == "-0.0001" and str(r["loan_int_rate"]) == "12.35" for r in made_up)
+    assert all(r["data_source"] == "historical" for r in made_up)
