@@ -112,3 +112,31 @@ def test_bundle_round_trip(spark, sf001):
     b = sorted(map(tuple, model2.score(forms, keep=["form_id"]).collect()))
     assert a == b
     assert M.ensure_bundle(spark, sf001, n_trees=20) == path
+
+
+def test_score_applications_restates_logistic(spark, sf001):
+    model = M._logistic(spark, sf001)
+    forms = M.valid_forms(spark, sf001)
+    scored = model.score(forms, keep=["form_id"], features=True).collect()
+    coefs = dict(models.logistic_coefficients(model))
+    b = np.array([coefs[f] for f in model.feature_names])
+    for r in scored:
+        z = coefs["(intercept)"] + float(np.dot(b, np.array(r["feature_values"], dtype=float)))
+        assert r["score"] == pytest.approx(1 / (1 + math.exp(-z)), rel=1e-9, abs=1e-12)
+        assert 0 < r["score"] < 1
+    # a form's score does not depend on which other forms are scored with it
+    some = model.score(forms.where(F.col("form_id") % 2 == 0), keep=["form_id"]).collect()
+    by_id = {r["form_id"]: r["score"] for r in scored}
+    assert some and all(by_id[r["form_id"]] == r["score"] for r in some)
+    job = {r["form_id"]: r["score"] for r in M.score_applications(spark, sf001).collect()}
+    assert job.keys() == by_id.keys()
+    assert all(job[k] == pytest.approx(v, rel=1e-9) for k, v in by_id.items())
+
+
+def test_holdout_cv_agreement_arithmetic(spark, sf001):
+    rows = {r["metric"]: r for r in M.holdout_cv_agreement(spark, sf001).collect()}
+    assert set(rows) == {"roc_auc", "pr_auc"}
+    for r in rows.values():
+        assert 0 < r["holdout"] <= 1 and 0 < r["cv_mean"] <= 1
+        assert r["gap"] == pytest.approx(abs(r["holdout"] - r["cv_mean"]))
+        assert r["ok"] == (r["gap"] < 0.02)
