@@ -97,7 +97,7 @@ def _assign_cells(piv: np.ndarray):
 
 
 def _target_cells(piv: np.ndarray, piv_ids: np.ndarray, n_cell: np.ndarray, radius: np.ndarray, k: int):
-    """For each query row, the cells that may hold one of its k nearest rows.
+    """For each query row, one copy per cell that may hold one of its k nearest rows.
 
     Upper bound on the k-th neighbour distance: the k-th nearest pivot other
     than the row itself (pivots are rows), or the own-cell diameter bound
@@ -112,8 +112,9 @@ def _target_cells(piv: np.ndarray, piv_ids: np.ndarray, n_cell: np.ndarray, radi
         for b in batches:
             x = _features(b, piv.shape[1])
             ids = b["loan_id"].to_numpy()
+            vecs = b["features"].to_numpy()
             own = b["cell"].to_numpy().astype(int)
-            out_id, out_cell = [], []
+            out_id, out_vec, out_cell = [], [], []
             step = max(1, 1_000_000 // max(1, len(piv)))
             for s in range(0, len(x), step):
                 d = _pivot_distances(x[s:s + step], piv)
@@ -135,10 +136,12 @@ def _target_cells(piv: np.ndarray, piv_ids: np.ndarray, n_cell: np.ndarray, radi
                 need[rows, o] = True
                 r, c = np.nonzero(need)
                 out_id.append(ids[s:s + step][r])
+                out_vec.append(vecs[s:s + step][r])
                 out_cell.append(c.astype("int32"))
             cat_id = np.concatenate(out_id) if out_id else np.empty(0, dtype="int64")
+            cat_vec = np.concatenate(out_vec) if out_vec else np.empty(0, dtype=object)
             cat_cell = np.concatenate(out_cell) if out_cell else np.empty(0, dtype="int32")
-            yield pd.DataFrame({"loan_id": cat_id, "cell": cat_cell})
+            yield pd.DataFrame({"loan_id": cat_id, "features": cat_vec, "cell": cat_cell})
     return run
 
 
@@ -184,15 +187,15 @@ def nearest_neighbours(minority: DataFrame, k: int = K_NEIGHBOURS, block_rows: i
         n_cell[s["cell"]], radius[s["cell"]] = s["n"], s["r"]
 
     targets = cut_lineage(assigned.select("loan_id", "features", "cell").mapInPandas(
-        _target_cells(piv, piv_ids, n_cell, radius, k), "loan_id long, cell int"))
+        _target_cells(piv, piv_ids, n_cell, radius, k), "loan_id long, features array<double>, cell int"))
     visits = np.zeros(len(piv), dtype=int)
     for s in targets.groupBy("cell").count().collect():
         visits[s["cell"]] = s["count"]
     n_sub = np.maximum(1, -(-n_cell // block_rows))
     n_qry = np.maximum(1, -(-visits // block_rows))
 
-    queries = targets.join(assigned.select("loan_id", F.col("features").alias("__f")), "loan_id").select(
-        "loan_id", F.col("__f").alias("features"), "cell",
+    queries = targets.select(
+        "loan_id", "features", "cell",
         F.explode(F.sequence(F.lit(0), _lookup(n_sub, "cell") - 1)).alias("sub"),
         F.pmod(F.xxhash64(F.lit("knn-query"), "loan_id"), _lookup(n_qry, "cell")).cast("int").alias("qs"),
     )
