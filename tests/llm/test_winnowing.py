@@ -20,7 +20,7 @@ def brute_force(text, items):
         for i in range(len(own) - size + 1):
             if tuple(own[i : i + size]) in windows:
                 hit.update(range(i, i + size))
-                named.add(str(item_id or ""))
+                named.add("" if item_id is None else str(item_id))
     return len(own), sorted(hit), sorted(named)
 
 
