@@ -142,3 +142,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = group_near_duplicates(read_documents(spark, folder))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_first(docs: DataFrame, size: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
+    """Of each group of near-duplicates the row with the smallest doc_id, with its own columns.
+
+    Rows that repeat this id count once. Rows without an id can't be told
+    apart and are kept.
+    """
+    groups = group_near_duplicates(docs, size, distance)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.select(*docs.columns).unionAll(docs.where("doc_id is null"))
