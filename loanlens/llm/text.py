@@ -107,7 +107,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, member: np.ndarray) -> tup
 
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_TABLE = np.random.default_rng(20260101).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: A random 64-bit value for each byte.
+BYTE_VALUES = np.random.default_rng(20260101).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -138,7 +139,7 @@ class RangeHash:
 
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word of a buffer."""
-    return RangeHash(_TABLE[data])(starts, ends)
+    return RangeHash(BYTE_VALUES[data])(starts, ends)
 
 
 def read_documents(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
