@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.text import BLANK_SEPARATED, LOWER, append_text_columns, find_words, hash_words, mix, read_documents, row_of, text_bytes
+from loanlens.llm.text import BLANK_SEPARATED, LOWER, append_text_columns, find_words, hash_words, mix, pack, read_documents, row_of, text_bytes, unpack
 from loanlens.session import cut_lineage
 
 CLASSES = 1 << 20
@@ -64,15 +64,6 @@ def range_of(pairs: np.ndarray, ranges: int) -> np.ndarray:
     return ((mix(pairs) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
-def pack(sorted_values: np.ndarray) -> bytes:
-    """Differences of sorted values, byte plane by byte plane, which compress well."""
-    return np.diff(sorted_values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
-
-
 def count_tokens(train: DataFrame) -> DataFrame:
     """``token``, ``n``: how often each token's hash occurs."""
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.text import BYTE_VALUES, RangeHash, mix, read_documents, row_of, split_batch, text_bytes
+from loanlens.llm.text import BYTE_VALUES, RangeHash, from_planes, mix, pack, planes, read_documents, row_of, split_batch, text_bytes, unpack
 from loanlens.session import ship_package
 
 SPAN, GRAM = 50, 16
@@ -31,7 +31,7 @@ WIDTH = SPAN + BEFORE
 #: Stands for what lies outside of a document; it never occurs in UTF-8.
 OUTSIDE = 0xFF
 #: Text for each hash range; a task merges the runs of one range.
-RANGE_BYTES = 12 << 20
+RANGE_BYTES = 24 << 20
 #: Text whose suffixes are sorted into one set of runs.
 RUN_BYTES = 16 << 20
 
@@ -64,8 +64,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def list_anchors(docs: DataFrame, ranges: int) -> DataFrame:
-    """All anchors by hash range, packed: their grams' hashes, rows and positions, and the keys of the rows."""
-    columns = ("grams", "rows", "at", "keys")
+    """All anchors by hash range, packed: 40 bits of their grams' hashes, their positions, and where which rows begin."""
+    columns = ("grams", "at", "begins", "keys")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in split_batch(batch, 1)):
@@ -75,11 +75,12 @@ def list_anchors(docs: DataFrame, ranges: int) -> DataFrame:
             place = (mix(grams) % np.uint64(ranges)).astype(np.int64)
             order = np.argsort(place, kind="stable")
             edges = np.searchsorted(place[order], np.arange(ranges + 1))
-            filled, keys = np.flatnonzero(np.diff(edges)), np.asarray(part.column("key")).tobytes()
+            filled, keys = np.flatnonzero(np.diff(edges)), np.asarray(part.column("key"))
             packed = []
             for r in filled.tolist():
                 own = order[edges[r] : edges[r + 1]]
-                packed.append((grams[own].tobytes(), row[own].astype(np.int32).tobytes(), (at[own] - offsets[row[own]]).astype(np.int32).tobytes(), keys))
+                used = np.unique(row[own])
+                packed.append((planes(grams[own])[: 5 * len(own)], pack(at[own].astype(np.uint64)), pack(offsets[used].astype(np.uint64)), keys[used].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), *(pa.array([x[i] for x in packed], pa.binary()) for i in range(4))], names=["range", *columns])
 
     return docs.select("key", "text").mapInArrow(run, "range int, " + ", ".join(f"{c} binary" for c in columns))
@@ -90,10 +91,12 @@ def shared_anchors(listed: DataFrame) -> DataFrame:
 
     def find(table: pa.Table) -> pa.Table:
         grams, keys, at = [], [], []
-        for g, r, a, k in zip(*(table.column(c).to_pylist() for c in ("grams", "rows", "at", "keys")), strict=True):
-            grams.append(np.frombuffer(g, np.uint64))
-            keys.append(np.frombuffer(k, np.int64)[np.frombuffer(r, np.int32)])
-            at.append(np.frombuffer(a, np.int32))
+        for g, a, b, k in zip(*(table.column(c).to_pylist() for c in ("grams", "at", "begins", "keys")), strict=True):
+            grams.append(from_planes(g + bytes(len(g) // 5 * 3), np.uint64))
+            places, begins = unpack(a).astype(np.int64), unpack(b).astype(np.int64)
+            row = row_of(begins, places)
+            keys.append(np.frombuffer(k, np.int64)[row])
+            at.append((places - begins[row]).astype(np.int32))
         grams, keys, at = (np.concatenate(x) for x in (grams, keys, at))
         order = np.argsort(grams)
         first = np.flatnonzero(np.diff(grams[order], prepend=~grams[order[:1]]) != 0)
@@ -117,18 +120,18 @@ def contexts(text: bytes, places: np.ndarray) -> np.ndarray:
 
 
 def sorted_runs(docs: DataFrame, ranges: int) -> DataFrame:
-    """Front-coded runs of the suffixes at ``places`` of each text, by hash range.
+    """Front-coded runs of the suffixes at ``places`` of each text whose ``id`` is its ``first``, by hash range.
 
     A run holds for each different suffix the length it shares with the one
-    before, the bytes that follow, and how many places have it; then the ids,
-    row keys and positions of these places.
+    before, the bytes that follow, and how many places have it; then the rows
+    and positions of these places, and the ids and keys of the rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (p for whole in batches for p in split_batch(whole, 2, RUN_BYTES)):
             rows, owner, at = [], [], []
             texts = batch.column("text").cast(pa.binary())
-            for i in range(batch.num_rows):
+            for i in np.flatnonzero(np.asarray(batch.column("id")) == np.asarray(batch.column("first"))).tolist():
                 places = np.array(batch.column("places")[i].values, np.int64)
                 rows.append(contexts(texts[i].as_py() or b"", places))
                 owner.append(np.full(len(places), i))
@@ -142,7 +145,7 @@ def sorted_runs(docs: DataFrame, ranges: int) -> DataFrame:
             entries = rows.view(f"V{WIDTH}").ravel().tolist()
             order = np.array(sorted(range(len(entries)), key=entries.__getitem__), np.int64)
             order = order[np.argsort(place[order], kind="stable")]
-            out: dict[str, list] = {c: [] for c in ("range", "shared", "tails", "times", "ids", "keys", "at")}
+            out: dict[str, list] = {c: [] for c in ("range", "shared", "tails", "times", "rows", "ids", "keys", "at")}
             edges = np.searchsorted(place[order], np.arange(ranges + 1))
             for r in np.flatnonzero(np.diff(edges)).tolist():
                 own = order[edges[r] : edges[r + 1]]
@@ -151,15 +154,16 @@ def sorted_runs(docs: DataFrame, ranges: int) -> DataFrame:
                 shared = np.append(0, np.where(differs.any(1), differs.argmax(1), WIDTH))
                 new = np.flatnonzero(shared < WIDTH)
                 tail = np.arange(WIDTH) >= shared[new][:, None]
+                used, index = np.unique(owner[own], return_inverse=True)
                 for name, value in (
                     ("range", r), ("shared", shared[new].astype(np.uint8).tobytes()), ("tails", table[new][tail].tobytes()),
-                    ("times", np.diff(np.append(new, len(own))).astype(np.int32).tobytes()),
-                    ("ids", ids[owner[own]].tobytes()), ("keys", keys[owner[own]].tobytes()), ("at", at[own].astype(np.int32).tobytes()),
-                ):
+                    ("times", planes(np.diff(np.append(new, len(own))).astype(np.int32))), ("rows", planes(index.astype(np.int32))),
+                    ("ids", ids[used].tobytes()), ("keys", keys[used].tobytes()), ("at", planes(at[own].astype(np.int32))),
+                ):
                     out[name].append(value)
             yield pa.RecordBatch.from_arrays([pa.array(out["range"], pa.int32()), *(pa.array(out[c], pa.binary()) for c in list(out)[1:])], names=list(out))
 
-    return docs.select("id", "key", "text", "places").mapInArrow(run, "range int, shared binary, tails binary, times binary, ids binary, keys binary, at binary")
+    return docs.select("id", "key", "text", "places", "first").mapInArrow(run, "range int, shared binary, tails binary, times binary, rows binary, ids binary, keys binary, at binary")
 
 
 def read_run(shared: bytes, tails: bytes) -> Iterator[tuple[int, bytes]]:
@@ -253,7 +257,7 @@ def repeated_windows(rows: np.ndarray, group: np.ndarray, ids: np.ndarray, times
 def merge_range(table: pa.Table) -> pa.Table:
     """Merge the runs of one hash range and find the windows that repeat a smaller id's."""
     columns = {c: table.column(c).to_pylist() for c in table.column_names}
-    times = [np.frombuffer(t, np.int32) for t in columns["times"]]
+    times = [from_planes(t, np.int32) for t in columns["times"]]
     starts = [np.cumsum(t) - t for t in times]
     merged, run_of, shared = [], [], []
     for same, run, entry in merge_runs([read_run(s, t) for s, t in zip(columns["shared"], columns["tails"], strict=True)]):
@@ -270,8 +274,9 @@ def merge_range(table: pa.Table) -> pa.Table:
     begin = np.array([starts[r][i] for r, i in zip(run_of.tolist(), index.tolist(), strict=True)], np.int64) + base[run_of]
     count = np.array([times[r][i] for r, i in zip(run_of.tolist(), index.tolist(), strict=True)], np.int64)
     places = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
-    ids, keys = (np.concatenate([np.frombuffer(x, np.int64) for x in columns[c]])[places] for c in ("ids", "keys"))
-    at = np.concatenate([np.frombuffer(x, np.int32) for x in columns["at"]])[places]
+    rows = [from_planes(x, np.int32) for x in columns["rows"]]
+    ids, keys = (np.concatenate([np.frombuffer(x, np.int64)[r] for x, r in zip(columns[c], rows, strict=True)])[places] for c in ("ids", "keys"))
+    at = np.concatenate([from_planes(x, np.int32) for x in columns["at"]])[places]
     new = shared < WIDTH
     total = np.add.reduceat(count, np.flatnonzero(new))
     group = np.cumsum(shared[new] < GRAM).astype(np.uint64)
@@ -301,19 +306,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     each other, nor do rows with the same id.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.xxhash64("doc_id", "text").alias("key"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
+    order = F.coalesce("doc_id", F.lit((1 << 63) - 1))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(1, -(-size // RANGE_BYTES))
-    candidates = rows.join(shared_anchors(list_anchors(rows, ranges)), "key")
+    # Of equal texts only the first takes part; it says all about the others.
+    first = rows.groupBy("key").agg(F.min(order).alias("first"))
+    places = shared_anchors(list_anchors(rows, ranges)).join(first, "key")
+    # The tasks leave out later copies: as a condition here it would join by other keys and shuffle the texts again.
+    candidates = rows.join(places, "key").withColumn("id", order)
     merged = sorted_runs(candidates, ranges).groupBy("range").applyInArrow(merge_range, "key bigint, at int, windows bigint")
     marks = merged.groupBy("key").agg(F.collect_set(F.struct("at", "windows")).alias("marks"))
+    marked = rows.join(first.join(marks, "key", "left"), "key").select("doc_id", "text", "marks", (order > F.col("first")).alias("copy"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, spans, kept = [], [], []
-            for text, marks in zip(batch.column("text").cast(pa.binary()), batch.column("marks"), strict=True):
-                text, found = text.as_py() or b"", []
-                if marks.is_valid:
+            for text, marks, copy in zip(batch.column("text").cast(pa.binary()), batch.column("marks"), batch.column("copy").to_pylist(), strict=True):
+                text, found = text.as_py(), []
+                if copy:
+                    found = [(0, len(text))] if len(text) >= SPAN else []
+                elif marks.is_valid:
                     own = marks.values
                     found = covered_spans(len(text), np.asarray(own.field("at")).astype(np.int64), np.asarray(own.field("windows")))
                 edges = [0, *(x for span in found for x in span), len(text)]
@@ -324,7 +337,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "spans", "kept"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes bigint, spans array<struct<start:int,end:int>>, kept binary"
-    return rows.join(marks, "key", "left").select("doc_id", "text", "marks").mapInArrow(cut, schema)
+    return marked.mapInArrow(cut, schema)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

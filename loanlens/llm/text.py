@@ -137,6 +137,24 @@ class RangeHash:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones, which compresses well if they are small."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(packed: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def pack(sorted_values: np.ndarray) -> bytes:
+    """Sorted unsigned 64-bit values by their differences."""
+    return planes(np.diff(sorted_values, prepend=np.uint64(0)))
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(from_planes(packed, np.uint64), dtype=np.uint64)
+
+
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word of a buffer."""
     return RangeHash(BYTE_VALUES[data])(starts, ends)
