@@ -32,6 +32,8 @@ WIDTH = SPAN + BEFORE
 OUTSIDE = 0xFF
 #: Text for each hash range; a task merges the runs of one range.
 RANGE_BYTES = 24 << 20
+#: Text that is hashed at a time (it takes some 60 times as much memory).
+HASHED_BYTES = 2 << 20
 #: Text whose suffixes are sorted into one set of runs.
 RUN_BYTES = 16 << 20
 
@@ -68,7 +70,7 @@ def list_anchors(docs: DataFrame, ranges: int) -> DataFrame:
     columns = ("grams", "at", "begins", "keys")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in split_batch(batch, 1)):
+        for part in (p for batch in batches for p in split_batch(batch, 1, HASHED_BYTES)):
             data, offsets = text_bytes(part.column("text"))
             at, grams = anchors(data, offsets)
             row = row_of(offsets, at)
