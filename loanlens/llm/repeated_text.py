@@ -88,7 +88,7 @@ def list_anchors(docs: DataFrame, ranges: int) -> DataFrame:
     return docs.select("key", "text").mapInArrow(run, "range int, " + ", ".join(f"{c} binary" for c in columns))
 
 
-def shared_anchors(listed: DataFrame) -> DataFrame:
+def shared_anchors(listed: DataFrame, ranges: int) -> DataFrame:
     """``key``, ``places``: the anchors of each row whose gram occurs in other rows, too."""
 
     def find(table: pa.Table) -> pa.Table:
@@ -104,13 +104,28 @@ def shared_anchors(listed: DataFrame) -> DataFrame:
         first = np.flatnonzero(np.diff(grams[order], prepend=~grams[order[:1]]) != 0)
         low, high = np.minimum.reduceat(keys[order], first), np.maximum.reduceat(keys[order], first)
         kept = order[np.repeat(low < high, np.diff(np.append(first, len(order))))]
-        kept = kept[np.argsort(keys[kept], kind="stable")]
-        heads = np.flatnonzero(np.diff(keys[kept], prepend=~keys[kept[:1]]) != 0)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(kept)).astype(np.int32)), pa.array(at[kept]))
-        return pa.table({"key": pa.array(keys[kept][heads]), "places": lists})
-
-    found = listed.groupBy("range").applyInArrow(find, "key bigint, places array<int>")
-    return found.groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
+        bucket = (mix(keys[kept].view(np.uint64)) % np.uint64(ranges)).astype(np.int64)
+        order = np.lexsort((keys[kept], bucket))
+        kept, bucket = kept[order], bucket[order]
+        parts = [(r, kept[slice(*np.searchsorted(bucket, (r, r + 1)))]) for r in np.unique(bucket).tolist()]
+        return pa.table(
+            {
+                "bucket": pa.array([r for r, _ in parts], pa.int32()),
+                "keys": pa.array([keys[own].tobytes() for _, own in parts], pa.binary()),
+                "at": pa.array([planes(at[own]) for _, own in parts], pa.binary()),
+            }
+        )
+
+    def gather(table: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.frombuffer(k, np.int64) for k in table.column("keys").to_pylist()])
+        at = np.concatenate([from_planes(a, np.int32) for a in table.column("at").to_pylist()])
+        order = np.argsort(keys, kind="stable")
+        heads = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]) != 0)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(order)).astype(np.int32)), pa.array(at[order]))
+        return pa.table({"key": pa.array(keys[order][heads]), "places": lists})
+
+    found = listed.groupBy("range").applyInArrow(find, "bucket int, keys binary, at binary")
+    return found.groupBy("bucket").applyInArrow(gather, "key bigint, places array<int>")
 
 
 def contexts(text: bytes, places: np.ndarray) -> np.ndarray:
@@ -314,7 +329,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ranges = max(1, -(-size // RANGE_BYTES))
     # Of equal texts only the first takes part; it says all about the others.
     first = rows.groupBy("key").agg(F.min(order).alias("first"))
-    places = shared_anchors(list_anchors(rows, ranges)).join(first, "key")
+    places = shared_anchors(list_anchors(rows, ranges), ranges).join(first, "key")
     # The tasks leave out later copies: as a condition here it would join by other keys and shuffle the texts again.
     candidates = rows.join(places, "key").withColumn("id", order)
     merged = sorted_runs(candidates, ranges).groupBy("range").applyInArrow(merge_range, "key bigint, at int, windows bigint")
