@@ -59,9 +59,9 @@ def missing_rate_by_group(df: DataFrame, pairs=(("loan_int_rate", "loan_grade"),
         part = (
             df.where(F.col(group).isNotNull())
             .groupBy(F.col(group).cast("string").alias("group"))
-            .agg(F.avg(is_missing(value, types[value]).cast("double")).alias("__m"))
+            .agg((F.count_if(is_missing(value, types[value])).cast("decimal(18,0)") * 100 / F.count("*").cast("decimal(18,0)")).alias("__m"))
             .select(F.lit(value).alias("value_column"), F.lit(group).alias("group_column"), "group",
-                    F.bround(F.col("__m") * 100, 2).alias("pct_missing"))
+                    F.bround("__m", 2).cast("double").alias("pct_missing"))
         )
         out = part if out is None else out.unionByName(part)
     return out

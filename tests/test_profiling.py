@@ -74,3 +74,11 @@ def test_sample_shares_follow_history(spark, sf001):
         for r in h:
             p = r["count"] / total
             assert abs(got.get(r["v"], 0.0) - p) <= 0.01 + 4 * math.sqrt(p * (1 - p) / n)
+
+
+def test_missing_rate_rounds_exact_halves_to_even(spark):
+    from loanlens.operators.profile import missing_rate_by_group
+
+    rows = [("a", None if i < 23 else 1.0) for i in range(160)] + [("b", None if i < 49 else 1.0) for i in range(160)]
+    got = missing_rate_by_group(spark.createDataFrame(rows, "g string, v double"), (("v", "g"),)).collect()
+    assert {r.group: r.pct_missing for r in got} == {"a": 14.38, "b": 30.62}
