@@ -9,6 +9,8 @@ driver to a bounded sample of labelled texts; all texts are scored whole.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,9 @@ from loanlens.llm.text import BLANK_SEPARATED, LOWER, RangeHash, append_text_col
 TRAINING_TEXTS = 4000
 #: Words in a passage; a text of more than ``MAX_PASSAGES`` passages has longer ones.
 PASSAGE_WORDS, MAX_PASSAGES = 64, 256
-ENCODED, ATTENDED, STEPS = 24, 12, 400
+ENCODED, ATTENDED = 24, 12
+#: Steps of the fit, and the labelled texts that each step looks at.
+STEPS, STEP_TEXTS = 800, 250
 THRESHOLD = 0.3
 
 #: Each ASCII sign is a kind of its own; letters, digits, blanks, control and non-ASCII bytes are kinds together.
@@ -79,15 +83,18 @@ def forward(weights: Weights, x: np.ndarray, begin: np.ndarray) -> tuple[np.ndar
 
 
 def fit(x: np.ndarray, begin: np.ndarray, labels: np.ndarray, steps: int = STEPS, seed: int = 3) -> Weights:
-    """Minimise the log loss of all bags at once by Adam."""
+    """Minimise the log loss by Adam; each step takes the next ``STEP_TEXTS`` bags, which come in random order."""
     draw = np.random.default_rng(seed)
     shapes = {"encode": (FEATURES, ENCODED), "encode_bias": (ENCODED,), "value": (ENCODED, ATTENDED), "gate": (ENCODED, ATTENDED), "attend": (ATTENDED,), "score": (ENCODED,), "bias": (1,)}
-    weights = {k: draw.normal(0, 0.3, s) for k, s in shapes.items()}
-    mean, square = ({k: np.zeros(s) for k, s in shapes.items()} for _ in range(2))
-    sizes = np.diff(begin)
+    weights = {k: draw.normal(0, 0.3, s).astype(np.float32) for k, s in shapes.items()}
+    mean, square = ({k: np.zeros(s, np.float32) for k, s in shapes.items()} for _ in range(2))
+    edges = np.linspace(0, len(labels), -(-len(labels) // STEP_TEXTS) + 1).astype(int)
+    parts = [(x[begin[a] : begin[b]], begin[a : b + 1] - begin[a], labels[a:b].astype(np.float32)) for a, b in pairwise(edges)]
     for step in range(1, steps + 1):
+        x, begin, labels = parts[step % len(parts)]
+        sizes = np.diff(begin)
         found, (encoded, value, gate, share, bag) = forward(weights, x, begin)
-        error = (found - labels) / len(labels)
+        error = (found - labels) / np.float32(len(labels))
         to_bag = np.repeat(error[:, None] * weights["score"], sizes, 0)
         toward = (to_bag * encoded).sum(1)
         strength = share * (toward - np.repeat(np.add.reduceat(share * toward, begin[:-1]), sizes))
@@ -102,10 +109,16 @@ def fit(x: np.ndarray, begin: np.ndarray, labels: np.ndarray, steps: int = STEPS
             slope = slope + 1e-5 * weights[name]
             mean[name] = 0.9 * mean[name] + 0.1 * slope
             square[name] = 0.99 * square[name] + 0.01 * slope**2
-            weights[name] = weights[name] - 0.02 * mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
+            rate = 0.02 * (1 - step / (steps + 1))
+            weights[name] = weights[name] - rate * mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
     return weights
 
 
+def draw(labels: DataFrame, limit: int = TRAINING_TEXTS) -> DataFrame:
+    """At most ``limit`` rows with a ``quality``, the same ones at every run."""
+    return labels.where("quality is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(limit)
+
+
 def learn(labelled: DataFrame, limit: int = TRAINING_TEXTS) -> Weights | None:
     """Fit the model to at most ``limit`` rows with ``doc_id``, ``text`` and a 0/1 ``quality``; nothing without rows."""
 
@@ -113,8 +126,7 @@ def learn(labelled: DataFrame, limit: int = TRAINING_TEXTS) -> Weights | None:
         x, begin = encode_passages(texts)
         return [pa.array([x[a:b].tobytes() for a, b in zip(begin[:-1], begin[1:], strict=True)], pa.binary())]
 
-    sample = labelled.where("quality is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(limit)
-    rows = append_text_columns(sample, lambda: features, "passages binary", keep=["quality"]).toArrow()
+    rows = append_text_columns(draw(labelled, limit), lambda: features, "passages binary", keep=["quality"]).toArrow()
     if not rows.num_rows:
         return None
     bags = [np.frombuffer(b, np.float32).reshape(-1, FEATURES) for b in rows.column("passages").to_pylist()]
@@ -132,7 +144,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, text: str = "text", keep
     def scores(texts: pa.Array) -> list[pa.Array]:
         if shared.value is None:
             return [pa.array(np.full(len(texts), 0.5))]
-        return [pa.array(forward(shared.value, *encode_passages(texts))[0])]
+        return [pa.array(forward(shared.value, *encode_passages(texts))[0].astype(float))]
 
     return append_text_columns(docs, lambda: scores, "score double", text, keep)
 
@@ -141,6 +153,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; a fifth of the labels, by id, is held out of learning."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     docs = read_documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"))
-    labels = read_documents(spark, folder, "labels").select("doc_id", "quality")
-    scored = score_quality(docs, docs.where("not held_out").join(labels, "doc_id"), keep=["doc_id", "held_out"])
+    # The labels are drawn before they meet the texts, so that only a bounded table is sent out and no text is shuffled.
+    labels = draw(read_documents(spark, folder, "labels").select("doc_id", "quality").where("crc32(cast(cast(doc_id as string) as binary)) % 5 != 0"))
+    scored = score_quality(docs, docs.where("not held_out").join(F.broadcast(labels), "doc_id"), keep=["doc_id", "held_out"])
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
