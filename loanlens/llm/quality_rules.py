@@ -220,10 +220,11 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs``, with their own columns, that the base and the learned rules keep."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    rules = learn_rules(labelled_statistics(add_statistics(labelled).select("doc_id", "statistics.*"), labels))
+    # Written once: otherwise each share and rule would repeat the expressions that count words.
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row")
-    judged = with_shares(add_statistics(docs.select(whole, F.col("text"))).select("__row", "statistics.*"))
+    counted = cut_lineage(add_statistics(docs.select(whole, F.col("text"))).select("__row", "statistics.*"))
+    rules = learn_rules(labelled_statistics(counted.withColumn("doc_id", F.col("__row.doc_id")).drop("__row"), labels))
+    judged = with_shares(counted)
     return judged.where(~base_failed() & verdict(rules)).select("__row.*")
 
 
