@@ -17,19 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.ordering import attach_row, ordered_positions
-from loanlens.schema import ML_FEATURE_COLUMNS, feature_columns, model_inputs
+from loanlens.schema import FEATURE_SETS, ML_FEATURE_COLUMNS, model_inputs
 
 SEED = 42
 
 
 def select_feature_set(spark, columns: list[str] | None = None) -> DataFrame:
     """(feature_set, position, column, kind) for both feature sets in view order."""
-    from loanlens.schema import MODEL_CATEGORICALS
-
     rows = []
-    for name in ("at_application", "portfolio"):
-        for i, c in enumerate(feature_columns(name, columns or ML_FEATURE_COLUMNS), start=1):
-            rows.append((name, i, c, "categorical" if c in MODEL_CATEGORICALS else "numeric"))
+    for name in FEATURE_SETS:
+        numeric, categorical = model_inputs(name)
+        inputs = [c for c in columns or ML_FEATURE_COLUMNS if c in numeric + categorical]
+        rows += [(name, i, c, "categorical" if c in categorical else "numeric") for i, c in enumerate(inputs, start=1)]
     return spark.createDataFrame(rows, "feature_set string, position int, column string, kind string")
 
 
@@ -160,10 +159,6 @@ class Preprocessor:
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
-    @classmethod
-    def from_json(cls, text: str) -> "Preprocessor":
-        return cls(**json.loads(text))
-
 
 def fit_preprocessor(rows: DataFrame, feature_set: str = "at_application") -> Preprocessor:
     numeric, categorical = model_inputs(feature_set)

@@ -32,7 +32,12 @@ SEED = 42
 
 def training_frame(rows: DataFrame, pre: Preprocessor) -> DataFrame:
     """loan_id, label and the feature vector of each labelled row."""
-    return rows.where(F.col("loan_status").isNotNull()).select(
+    return feature_frame(rows.where(F.col("loan_status").isNotNull()), pre)
+
+
+def feature_frame(rows: DataFrame, pre: Preprocessor) -> DataFrame:
+    """loan_id, label (NULL if unknown) and the feature vector of each row."""
+    return rows.select(
         "loan_id", F.col("loan_status").cast("int").alias("label"),
         pre.features_column().alias("features"),
     )

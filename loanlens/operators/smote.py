@@ -216,7 +216,8 @@ def nearest_neighbours(minority: DataFrame, k: int = K_NEIGHBOURS, block_rows: i
 def smote(rows: DataFrame, seed: int = 42, k: int = K_NEIGHBOURS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All input rows (synthetic false) plus n_neg - n_pos synthetic defaults.
 
-    ``rows`` holds loan_id, label (0/1) and features (array<double>). Each
+    ``rows`` holds loan_id, label (0/1) and features (array<double>); rows
+    without a label are returned but play no part in the sampling. Each
     synthetic row is x + u (y - x) for a default x drawn with replacement,
     y one of x's k nearest default neighbours and u uniform in [0, 1], all
     drawn from seeded hashes of the synthetic row number.

@@ -155,7 +155,7 @@ def preprocess_features(spark: SparkSession, folder: str) -> DataFrame:
 def smote_oversample(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     rows = fitting_rows(spark, folder)
     pre = feat.fit_preprocessor(rows)
-    return smote(models.training_frame(rows, pre), seed=seed)
+    return smote(models.feature_frame(rows, pre), seed=seed)
 
 
 def _logistic(spark: SparkSession, folder: str) -> models.ScoringModel:

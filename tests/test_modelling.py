@@ -1,3 +1,4 @@
+import json
 import math
 
 import numpy as np
@@ -6,10 +7,11 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import features as feat
 from loanlens.operators import models
-from loanlens.operators.bundle import validate_manifest
+from loanlens.operators.bundle import BundleError, load_bundle, save_bundle, validate_manifest
 from loanlens.operators.smote import nearest_neighbours, smote
 from loanlens.plans import modelling as M
 from loanlens.plans.portfolio import ml_features
+from loanlens.schema import model_inputs
 from tests.sql_check import assert_same
 
 CASES = [
@@ -28,9 +30,8 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def test_feature_set_unknown_raises():
-    from loanlens.schema import feature_columns
-    with pytest.raises(ValueError):
-        feature_columns("everything")
+    with pytest.raises(ValueError, match="unknown feature set"):
+        model_inputs("everything")
 
 
 def test_split_quotas_and_stability(spark, sf001):
@@ -56,20 +57,16 @@ def test_kfold_balance(spark, sf001):
         assert len(s) == 5 and max(s) - min(s) <= 1
 
 
-def test_preprocessor_uses_training_rows_only(spark):
-    # Made-up applicants for the test: training ages 25-40, scoring ages 90-95.
-    train = spark.createDataFrame([(25 + i % 16, 50000.0 + 1500 * i, "RENT" if i % 2 else "OWN", i % 5 == 0)
-                                   for i in range(20)], "age int, income double, home_ownership string, flag boolean")
-    pre = feat.Preprocessor.fit(train, ["age", "income"], ["home_ownership"])
-    test = spark.createDataFrame([(90 + i % 6, 60000.0, "OTHER") for i in range(10)], "age int, income double, home_ownership string")
-    out = pre.transform(test, keep=()).collect()
-    assert pre.means[0] == pytest.approx(np.mean([25 + i % 16 for i in range(20)]))
-    assert all(r["features"][2:] == [0.0, 0.0] for r in out)
-    assert pre.feature_names == ["age", "income", "home_ownership_OWN", "home_ownership_RENT"]
-    with pytest.raises(ValueError):
-        feat.Preprocessor.fit(train, ["age"], ["age"])
-    with pytest.raises(ValueError):
-        feat.Preprocessor.fit(train, [], [])
+def test_preprocessor_learns_nothing_from_rows_it_scores(spark, sf001):
+    rows = ml_features(spark, sf001)
+    fitted, scored = rows.where("country = 'Canada' AND loan_term_months < 60"), rows.where("country <> 'Canada'")
+    pre = feat.Preprocessor.fit(fitted, ["loan_amnt"], ["country"])
+    amounts = [float(r[0]) for r in fitted.select("loan_amnt").collect()]
+    assert pre.feature_names == ["loan_amnt", "country_Canada"]
+    want = {r[0]: (float(r[1]) - np.mean(amounts)) / np.std(amounts) for r in scored.select("loan_id", "loan_amnt").collect()}
+    got = {r["loan_id"]: r["features"] for r in pre.transform(scored).collect()}
+    assert got.keys() == want.keys()
+    assert all(x == pytest.approx(want[i]) and known == 0.0 for i, (x, known) in got.items())
 
 
 def test_logistic_matches_direct_solve(spark, sf001):
@@ -142,13 +139,33 @@ def test_smote_balances_and_interpolates(spark):
     assert sorted(tuple(r["features"]) for r in synth) == sorted(tuple(r["features"]) for r in again)
 
 
-def test_bundle_validation_cases():
-    good = {"model": "m", "preprocessor": "p", "feature_names": ["age", "income"], "trained_at": "t",
-            "metrics": {"roc_auc": 0.81, "pr_auc": 0.55}, "trained_on_n_rows": 32581}
-    assert validate_manifest(good, 32581) == []
-    for bad in (0, -1, "32581", None, 3.5, True):
-        assert validate_manifest({**good, "trained_on_n_rows": bad}) == ["bad_row_count"]
-    assert validate_manifest({**good, "trained_on_n_rows": 26064}, 32581) == ["bad_row_count"]
-    assert "missing_keys" in validate_manifest({k: v for k, v in good.items() if k != "trained_at"})
-    assert validate_manifest({**good, "feature_names": []}) == ["no_features"]
-    assert validate_manifest({**good, "metrics": {"roc_auc": 0.8}}) == ["missing_metrics"]
+def test_smote_keeps_unlabelled_loans_and_draws_between_defaults(spark):
+    # Made-up loans: defaults lie on the line y = 2x, one loan has no label.
+    data = [(i, 1, [float(i), 2.0 * i]) for i in range(8)] + [(i, 0, [50.0, float(i)]) for i in range(8, 30)] + [(30, None, [3.0, 3.0])]
+    out = smote(spark.createDataFrame(data, "loan_id long, label int, features array<double>")).collect()
+    assert sorted((r["loan_id"], r["label"], r["features"]) for r in out if not r["synthetic"] and r["label"] is not None) == sorted(data[:30])
+    assert [(r["loan_id"], r["features"]) for r in out if r["label"] is None] == [(30, [3.0, 3.0])]
+    drawn = [r["features"] for r in out if r["synthetic"]]
+    assert len(drawn) == 22 - 8
+    assert all(y == pytest.approx(2 * x) and 0 <= x <= 7 for x, y in drawn)
+
+
+def test_bundle_is_refused_once_its_data_or_features_change(spark, tiny, tmp_path):
+    rows = feat.complete_rows(ml_features(spark, tiny)).where("loan_status IS NOT NULL")
+    model = models.fit_scoring_model(rows, "at_application", "logistic")
+    facts = {"trained_at": "2026-10-01T00:00:00", "metrics": {"roc_auc": 0.7, "pr_auc": 0.4}, "trained_on_n_rows": rows.count()}
+    folder = str(tmp_path / "bundle")
+    saved = save_bundle(spark, folder, model, facts, rows.count())
+    assert load_bundle(spark, folder, rows.count())[0].feature_names == model.feature_names
+    with pytest.raises(BundleError, match="bad_row_count"):
+        load_bundle(spark, folder, rows.count() + 1)
+    for key in saved:
+        assert validate_manifest({k: v for k, v in saved.items() if k != key}), key
+    with pytest.raises(BundleError, match="missing_metrics"):
+        save_bundle(spark, str(tmp_path / "other"), model, {**facts, "metrics": {}})
+    stale = tmp_path / "stale"
+    stale.mkdir()
+    (stale / "model").symlink_to(tmp_path / "bundle" / "model")
+    (stale / "manifest.json").write_text(json.dumps({**saved, "feature_names": saved["feature_names"][1:]}))
+    with pytest.raises(BundleError, match="retrain"):
+        load_bundle(spark, str(stale))
