@@ -58,11 +58,8 @@ def split_tables(dated: DataFrame) -> dict[str, DataFrame]:
 
 def _conform(col: str, dtype: str) -> F.Column:
     """Round half away from zero to the target scale, then cast; NULL if it does not fit."""
-    c = F.col(col)
-    if dtype.startswith("decimal"):
-        scale = int(dtype.split(",")[1].rstrip(")"))
-        return F.round(c.cast("double"), scale).try_cast(dtype)
-    return c.try_cast(dtype)
+    scale = int(dtype.split(",")[1].rstrip(")")) if dtype.startswith("decimal") else 0
+    return F.round(F.col(col).cast("double"), scale).try_cast(dtype)
 
 
 def conform_loans(loans_frame: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
@@ -88,11 +85,6 @@ def conform_loans(loans_frame: DataFrame, load_time: dt.datetime | None = None)
     return d.select(*order, "failed")
 
 
-def conform_frame(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast selected columns of a frame to table types (rounding half away from zero)."""
-    return df.withColumns({c: _conform(c, t) for c, t in types.items() if c in df.columns})
-
-
 def assign_city_ids(existing: DataFrame, derived: DataFrame) -> DataFrame:
     """Existing cities keep id and coordinates; new ones get the current maximum id
     plus their rank among new cities by (country, state, city)."""
@@ -112,10 +104,3 @@ def resolve_city_id(flat: DataFrame, cities: DataFrame) -> DataFrame:
     """client_ID and the id of the city with exactly equal country, state and city (NULL if none)."""
     dim = broadcast_if_small(cities.select("city_id", *CITY_KEY))
     return flat.join(dim, CITY_KEY, "left").select("client_ID", "city_id")
-
-
-def attach_city_id(frame: DataFrame, cities: DataFrame) -> DataFrame:
-    """Replace a frame's country, state and city by the matching city_id."""
-    dim = broadcast_if_small(cities.select("city_id", *CITY_KEY))
-    return frame.join(dim, CITY_KEY, "left").drop(*CITY_KEY)
-

@@ -17,6 +17,7 @@ from loanlens.functions.joins import broadcast_if_small
 from loanlens.functions.ordering import ordered_positions
 from loanlens.operators import clean, normalize, validate
 from loanlens.plans.publish import refuse_existing, write_tables
+from loanlens.session import cut_lineage
 
 SOURCE_COLUMNS = ("source_file", "source_row")
 
@@ -30,13 +31,8 @@ def first_position(flat: DataFrame) -> DataFrame:
 
 
 def conflicting_clients(rows: DataFrame) -> DataFrame:
-    """Clients whose rows differ in anything but their workbook position."""
-    content = [c for c in rows.columns if c not in SOURCE_COLUMNS]
-    return (
-        rows.select(*content).distinct()
-        .groupBy("client_ID").agg(F.count(F.lit(1)).alias("n_versions"))
-        .where(F.col("n_versions") > 1).select("client_ID")
-    )
+    """Clients with several rows, where rows that differ only in their workbook position are already one."""
+    return rows.groupBy("client_ID").agg(F.count(F.lit(1)).alias("n_versions")).where("n_versions > 1").select("client_ID")
 
 
 def _typed_row(dated: DataFrame, load_time: dt.datetime) -> DataFrame:
@@ -86,7 +82,7 @@ def run_historical_load(flat: DataFrame, folder: str, as_of: dt.date = clean.DEF
     refuse_existing(spark, folder)
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
-    rows = first_position(flat)
+    rows = cut_lineage(first_position(flat))
     imputed = clean.check_invariants(clean.impute_median(clean.clean_outliers(rows)))
     dated = clean.backfill_loan_dates(imputed, months_back, as_of, seed)
 
@@ -95,7 +91,6 @@ def run_historical_load(flat: DataFrame, folder: str, as_of: dt.date = clean.DEF
     reasons = F.when(F.col("__conflict"), F.array_union(F.array(F.lit("client_ID_conflict")), _violations(d))) \
         .otherwise(_violations(d))
     d = d.withColumn("__reasons", reasons)
-    from loanlens.session import cut_lineage
     d = cut_lineage(d)
 
     quarantine = d.where(F.size("__reasons") > 0).select(*flat.columns, F.col("__reasons").alias("failed_rules"))
@@ -120,8 +115,5 @@ def run_historical_load(flat: DataFrame, folder: str, as_of: dt.date = clean.DEF
     loans = ordered_positions(loans, ["application_ref"]).withColumn(
         "loan_id", (F.col("position") + 1).cast("bigint")).select(*loan_cols)
 
-    paths = write_tables({"cities": cities, "customers": customers, "credit_bureau": bureau, "loans": loans}, folder)
-    qpath = f"{folder.rstrip('/')}/quarantine"
-    quarantine.write.mode("errorifexists").parquet(qpath)
-    paths["quarantine"] = qpath
-    return paths
+    tables = {"cities": cities, "customers": customers, "credit_bureau": bureau, "loans": loans, "quarantine": quarantine}
+    return write_tables(tables, folder)
