@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it holds at most this many rows.
-BROADCAST_MAX_ROWS = 1_000_000
+# One side of a join is broadcast only if its rows, written as text, take at most this many bytes.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,25 +29,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring all of it.
 
-    Above ``max_rows`` it is returned unchanged and the planner chooses a
+    Above ``max_bytes`` it is returned unchanged and the planner chooses a
     shuffle join, so a dimension that grows never overwhelms executors.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(df) if (size or 0) <= max_bytes else df
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The small side of a join whose size is only known once it is computed
-    (a per-group aggregate joined back to its rows).
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """The small side of a join that has to be computed first, such as an
+    aggregate per group that is joined back to its rows.
 
-    With adaptive execution on, Spark measures the materialised side and
-    broadcasts it only if it is small, so nothing is done here; without it,
-    the side is counted first and broadcast only under ``max_rows``.
+    It is computed once, measured and broadcast, so the rows it is joined to
+    are never shuffled on a key with a handful of values.
     """
-    conf = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true")
-    if str(conf).lower() == "true":
-        return df
-    return broadcast_if_small(df, max_rows)
+    from loanlens.session import cut_lineage
+
+    return broadcast_if_small(cut_lineage(df), max_bytes)

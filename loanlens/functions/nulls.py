@@ -23,8 +23,3 @@ def is_missing(col: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return c.isNull() | F.isnan(c)
     return c.isNull()
-
-
-def safe_div(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is zero or NULL (ANSI mode would raise)."""
-    return F.try_divide(num, den)

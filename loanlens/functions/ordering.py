@@ -3,10 +3,10 @@
 Ranks, ROC curves, exact medians and positional blocks all need "how many
 rows come before this one". A window ordered over a whole group puts the group
 in one task, which fails when a group holds a large share of the data. Here
-the order column is first cut into ranges at approximate quantiles (a
-mergeable sketch), totals per range give each range its starting offset, and
-the running total inside a range is a window over that range only. Every step
-is a partitioned aggregation or a window over one bounded range.
+the rows are first dealt into ranges of the group and the order column, totals
+per range give each range its starting offset, and the running total inside a
+range is a window over that range only. Every step is a partitioned
+aggregation or a window over one range, and a larger cluster gets more ranges.
 
 Callers pre-aggregate to one row per distinct order value where values repeat,
 so a single hot value is one row, not a third of the data.
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.joins import join_null_safe, small_side
 
-DEFAULT_BUCKETS = 64
-
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a single-row frame (a global aggregate) to every row.
@@ -32,8 +30,12 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.join(F.broadcast(one_row))
 
 
-def _window(by: Sequence[str]):
-    return Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
+def _ranges(df: DataFrame, *order, n_parts: int | None = None) -> DataFrame:
+    """``df`` dealt into ranges of ``order``, written once so that each row keeps its range number ``__part``."""
+    from loanlens.session import cut_lineage
+
+    n_parts = n_parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(df.repartitionByRange(n_parts, *order).withColumn("__part", F.spark_partition_id()))
 
 
 def running_totals(
@@ -42,35 +44,27 @@ def running_totals(
     sum_cols: Sequence[str],
     by: Sequence[str] = (),
     descending: bool = False,
-    n_buckets: int = DEFAULT_BUCKETS,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the same ``by`` group whose
     order value is at or before this row's (ties included).
 
-    ``order_col`` must be numeric and non-NULL.
+    ``order_col`` may have any orderable type and is compared in it. The rows
+    are dealt into as many ranges as the session has shuffle partitions, each
+    holding a like share of all groups' rows.
     """
-    from loanlens.session import cut_lineage
-
     by = list(by)
-    key = "__rt_key"
-    # The input is read three times (cut points, range totals, running sums): materialise it once.
-    d = cut_lineage(df.withColumn(key, F.col(order_col).cast("double") * F.lit(-1.0 if descending else 1.0)))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = d.groupBy(*by).agg(F.percentile_approx(key, probs, 10000).alias("__rt_cuts"))
-    # One row of cut points per group, and one offset per (group, range): small, broadcast once their size is known.
-    d = join_null_safe(d, small_side(cuts), by, "inner") if by else attach_row(d, cuts)
-    d = d.withColumn("__rt_b", F.size(F.filter("__rt_cuts", lambda c: c < F.col(key)))).drop("__rt_cuts")
-
-    totals = d.groupBy(*by, "__rt_b").agg(*[F.sum(c).alias(f"__rt_t_{c}") for c in sum_cols])
-    before = _window(by).orderBy("__rt_b").rowsBetween(Window.unboundedPreceding, -1)
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    d = _ranges(df, *by, order)
+    totals = d.groupBy(*by, "__part").agg(*[F.sum(c).alias(f"__rt_t_{c}") for c in sum_cols])
+    before = Window.partitionBy(*(by or [F.lit(0)])).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *by, "__rt_b", *[F.coalesce(F.sum(f"__rt_t_{c}").over(before), F.lit(0)).alias(f"__rt_o_{c}") for c in sum_cols]
+        *by, "__part", *[F.coalesce(F.sum(f"__rt_t_{c}").over(before), F.lit(0)).alias(f"__rt_o_{c}") for c in sum_cols]
     )
-    d = join_null_safe(d, small_side(offsets), [*by, "__rt_b"], "inner")
-    upto = Window.partitionBy(*by, "__rt_b").orderBy(key).rangeBetween(Window.unboundedPreceding, 0)
+    d = join_null_safe(d, small_side(offsets), [*by, "__part"], "inner")
+    upto = Window.partitionBy(*by, "__part").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumns({f"{prefix}{c}": F.col(f"__rt_o_{c}") + F.sum(c).over(upto) for c in sum_cols})
-    return d.drop(key, "__rt_b", *[f"__rt_o_{c}" for c in sum_cols])
+    return d.drop("__part", *[f"__rt_o_{c}" for c in sum_cols])
 
 
 def value_counts(df: DataFrame, value_col: str, by: Sequence[str] = ()) -> DataFrame:
@@ -134,10 +128,7 @@ def ordered_positions(df: DataFrame, order_cols: Sequence[str], n_parts: int | N
     checkpointed to shared storage so partition numbers stay fixed, row counts
     per partition give offsets, and a window inside each partition numbers the rows.
     """
-    from loanlens.session import cut_lineage
-
-    n_parts = n_parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = cut_lineage(df.repartitionByRange(n_parts, *order_cols).withColumn("__part", F.spark_partition_id()))
+    ranged = _ranges(df, *order_cols, n_parts=n_parts)
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))

@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.joins import join_null_safe
-from loanlens.functions.ordering import running_totals
+from loanlens.functions.joins import join_null_safe, small_side
+from loanlens.functions.ordering import attach_row, running_totals
 
 
 def class_counts(df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = ()) -> DataFrame:
@@ -36,8 +36,10 @@ def cumulative_from_top(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return d.withColumnsRenamed({"cum_pos": "tp", "cum_neg": "fp"})
 
 
-def _totals(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+def _with_totals(cum: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the positives ``P`` and negatives ``N`` of the row's group."""
+    tot = cum.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    return join_null_safe(cum, small_side(tot), by, "inner") if by else attach_row(cum, tot)
 
 
 def roc_auc(df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = ()) -> DataFrame:
@@ -46,11 +48,10 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label", by: Seque
     by = list(by)
     counts = class_counts(df, score, label, by)
     cum = running_totals(counts, "score", ["neg"], by=by)  # negatives at or below
-    tot = _totals(counts, by)
-    wins = cum.groupBy(*by).agg(
-        F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") / 2.0)).alias("__wins")
+    out = cum.groupBy(*by).agg(
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+        F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") / 2.0)).alias("__wins"),
     )
-    out = join_null_safe(tot, wins, by, "inner") if by else tot.join(F.broadcast(wins))
     return out.select(
         *by,
         (F.col("P") + F.col("N")).cast("bigint").alias("n"),
@@ -65,8 +66,7 @@ def average_precision(df: DataFrame, score: str = "score", label: str = "label",
     by = list(by)
     counts = class_counts(df, score, label, by)
     cum = cumulative_from_top(counts, by)
-    tot = _totals(counts, by)
-    d = join_null_safe(cum, tot, by, "inner") if by else cum.join(F.broadcast(tot))
+    d = _with_totals(cum, by)
     step = (F.col("pos") / F.col("P")) * (F.col("tp") / (F.col("tp") + F.col("fp")))
     return d.groupBy(*by).agg(
         F.when(F.first("P") > 0, F.sum(F.when(F.col("P") > 0, step))).alias("average_precision")
@@ -78,8 +78,7 @@ def roc_curve(df: DataFrame, score: str = "score", label: str = "label", by: Seq
     by = list(by)
     counts = class_counts(df, score, label, by)
     cum = cumulative_from_top(counts, by)
-    tot = _totals(counts, by)
-    d = join_null_safe(cum, tot, by, "inner") if by else cum.join(F.broadcast(tot))
+    d = _with_totals(cum, by)
     return d.select(
         *by,
         F.col("score").alias("threshold"),

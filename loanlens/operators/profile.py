@@ -225,11 +225,14 @@ def _pair_moments(cols: list[str]):
             r0 = np.where(m, raw, 0.0)
             both = (m[:, ia] & m[:, ib]).astype(float)
             a, b = x0[:, ia] * both, x0[:, ib] * both
+            low, high = np.where(both > 0, [raw[:, ia], raw[:, ib]], np.inf), np.where(both > 0, [raw[:, ia], raw[:, ib]], -np.inf)
+            (amin, bmin), (amax, bmax) = low.min(1, initial=np.inf), high.max(1, initial=-np.inf)
             yield pd.DataFrame({
                 "a": [cols[i] for i in ia], "b": [cols[j] for j in ib],
                 "n": both.sum(0), "sa": a.sum(0), "sb": b.sum(0), "saa": (a * a).sum(0),
                 "sbb": (b * b).sum(0), "sab": (a * b).sum(0),
                 "sabs": (np.abs(r0[:, ia] - r0[:, ib]) * both).sum(0),
+                "amin": amin, "amax": amax, "bmin": bmin, "bmax": bmax,
             })
     return run
 
@@ -252,14 +255,18 @@ def redundant_column_scan(flat: DataFrame) -> DataFrame:
     d = flat.select(*[F.col(c).cast("double").alias(c) for c in numeric])
     means = d.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(f"__m_{c}") for c in numeric])
     centred = attach_row(d, means)
-    schema = "a string, b string, n double, sa double, sb double, saa double, sbb double, sab double, sabs double"
+    schema = "a string, b string, n double, sa double, sb double, saa double, sbb double, sab double, sabs double, " \
+             "amin double, amax double, bmin double, bmax double"
     parts = centred.mapInPandas(_pair_moments(numeric), schema)
-    t = parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab", "sabs")])
+    t = parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab", "sabs")],
+                                    *[F.min(c).alias(c) for c in ("amin", "bmin")], *[F.max(c).alias(c) for c in ("amax", "bmax")])
     n = F.col("n")
     cov = F.col("sab") - F.col("sa") * F.col("sb") / n
     va = F.col("saa") - F.col("sa") * F.col("sa") / n
     vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    corr = F.when((n >= 2) & (va > 0) & (vb > 0), cov / F.sqrt(va * vb))
+    # Sums of a constant column can leave a tiny variance: only its range tells that it is constant.
+    varied = (F.col("amin") < F.col("amax")) & (F.col("bmin") < F.col("bmax"))
+    corr = F.when(varied & (va > 0) & (vb > 0), cov / F.sqrt(va * vb))
     return t.select("a", "b", n.cast("bigint").alias("n"), corr.alias("corr"),
                     F.try_divide(F.col("sabs"), n).alias("mean_abs_diff"))
 

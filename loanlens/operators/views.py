@@ -5,7 +5,7 @@ client's bureau record and the city's country. The three dashboard columns
 are computed as grouped aggregates joined back to the rows instead of
 windows over a whole grade or country: a window partitioned by one of three
 countries runs as three tasks however large the table, while an aggregate is
-combined map-side and its few result rows are broadcast by the adaptive planner.
+combined map-side and its few result rows are measured and broadcast.
 """
 
 from __future__ import annotations
@@ -61,12 +61,6 @@ def current_customers(customers: DataFrame) -> DataFrame:
     return latest_by(customers, ["client_id"], ["created_at"])
 
 
-def current_bureau(bureau: DataFrame) -> DataFrame:
-    """Each client's greatest bureau record by its fields, NULLs lowest."""
-    order = ["cred_hist_length", "past_delinquencies", "open_accounts", "credit_utilization_ratio", "default_on_file"]
-    return latest_by(bureau, ["client_id"], order)
-
-
 def ml_features(loans: DataFrame, customers: DataFrame, bureau: DataFrame, cities: DataFrame,
                 columns: list[str] | None = None) -> DataFrame:
     """The 25-column modelling table of historical loans.

@@ -1,10 +1,15 @@
 import datetime as dt
+import hashlib
+import math
+import statistics
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import clean, ingest
 from loanlens.plans import load as L
+from loanlens.schema import APPLICATIONS, LOANS
 from loanlens.sources.tables import Tables
 from tests.sql_check import assert_same
 
@@ -49,11 +54,14 @@ def test_clean_outliers_small_cases(spark):
     assert got == [(25.0, 3.0), (None, None), (21.0, None), (40.0, 5.0), (None, 50.0), (16.0, -1.0)]
 
 
-def test_impute_uses_median_after_cleaning(spark):
-    ages = [20.0, 22.0, 24.0, 144.0, 144.0, None]
-    df = spark.createDataFrame([(a, 1.0, 10.0) for a in ages], "person_age double, person_emp_length double, loan_int_rate double")
-    out = clean.impute_median(clean.clean_outliers(df)).collect()
-    assert sorted(r["person_age"] for r in out) == [20.0, 22.0, 22.0, 22.0, 22.0, 24.0]
+def test_impute_fills_gaps_with_the_median_of_cleaned_values(spark, odd):
+    column = "person_emp_length"
+    cleaned = clean.clean_outliers(Tables(spark, odd).loan_book).select("person_age", column)
+    values = [r[column] for r in cleaned.collect()]
+    known = [v for v in values if v is not None and not math.isnan(v)]
+    assert len(known) < len(values)
+    filled = [r[column] for r in clean.impute_median(cleaned, [column]).collect()]
+    assert sorted(filled) == sorted(known + [statistics.median(known)] * (len(values) - len(known)))
 
 
 def test_impute_even_count_interpolates(spark):
@@ -95,6 +103,43 @@ def test_conform_flags_overflow(spark):
     assert out["data_source"] == "historical"
 
 
+def test_upsert_states_every_row(spark):
+    # Made-up loans and applications: a known reference, a new one, and a later application that clears a field.
+    day, t0, t1 = dt.date(2026, 9, 1), dt.datetime(2026, 1, 1), dt.datetime(2026, 9, 2)
+    ref = lambda client: hashlib.sha256(f"{client}-2026-09-01".encode()).hexdigest()[:32]
+    supplied = ["MEDICAL", "B", 900.0, 9.5, 36, 0.1, 0.0, 0.2]
+    typed = lambda v: [v[0], v[1], *[None if x is None else Decimal(str(x)) for x in v[2:4]], v[4]]
+    old = [(7, ref("c1"), "c1", "PERSONAL", "A", None, None, 12, 0, None, None, None, day, "historical", t0),
+           (9, "kept", "c9", "PERSONAL", "A", None, None, 12, 1, None, None, None, day, "historical", t0)]
+    loans = spark.createDataFrame(old, LOANS)
+    apps = [("b", 1, None, day, "c1", *supplied), ("b", 3, None, day, "c1", "MEDICAL", None, 900.0, 9.5, 36, 0.1, 0.0, 0.2),
+            ("b", 2, None, day, "c2", *supplied), ("b", 4, None, day + dt.timedelta(1), "c3", *supplied)]
+    out = ingest.upsert_day(loans, spark.createDataFrame(apps, APPLICATIONS), day, t1).collect()
+    got = sorted((r["loan_id"], r["application_ref"], r["loan_intent"], r["loan_grade"], r["loan_amnt"], r["loan_int_rate"],
+                  r["loan_term_months"], r["loan_status"], r["created_at"]) for r in out)
+    assert got == [
+        (7, ref("c1"), *typed(["MEDICAL", None, "900.00", "9.50", 36]), None, t0),
+        (9, "kept", "PERSONAL", "A", None, None, 12, 1, t0),
+        (10, ref("c2"), *typed(["MEDICAL", "B", "900.00", "9.50", 36]), None, t1),
+    ]
+
+
+def test_fractional_ages_round_to_whole_years(spark):
+    from loanlens.operators.normalize import _conform
+
+    ages = spark.createDataFrame([(26.5,), (26.4,), (40000.0,), (None,)], "age double")
+    assert [r[0] for r in ages.select(_conform("age", "smallint")).collect()] == [27, 26, None, None]
+
+
+def test_failed_quarantine_leaves_no_marker(spark, tmp_path):
+    from loanlens.plans.publish import TABLE_ORDER, is_published, write_tables
+
+    good, bad = spark.range(1), spark.range(1).select(F.raise_error(F.lit("disk full")).cast("int").alias("x"))
+    with pytest.raises(Exception, match="disk full"):
+        write_tables({**{name: good for name in TABLE_ORDER}, "quarantine": bad}, str(tmp_path / "out"))
+    assert not is_published(spark, str(tmp_path / "out"))
+
+
 def test_upsert_is_idempotent(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     day = dt.date(2026, 10, 1)

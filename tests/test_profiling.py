@@ -1,6 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens.functions.ordering import row_positions
+from loanlens.operators import profile
 from loanlens.plans import profiling as P
 from loanlens.plans.portfolio import ml_features
 from tests.sql_check import assert_same
@@ -82,3 +84,21 @@ def test_missing_rate_rounds_exact_halves_to_even(spark):
     rows = [("a", None if i < 23 else 1.0) for i in range(160)] + [("b", None if i < 49 else 1.0) for i in range(160)]
     got = missing_rate_by_group(spark.createDataFrame(rows, "g string, v double"), (("v", "g"),)).collect()
     assert {r.group: r.pct_missing for r in got} == {"a": 14.38, "b": 30.62}
+
+
+def test_missing_rate_rounds_exact_halves_to_even(spark):
+    rows = spark.createDataFrame([("a", None if i < 23 else 1.0) for i in range(160)] + [("b", None if i < 49 else 1.0) for i in range(160)], "g string, v double")
+    got = {r["group"]: r["pct_missing"] for r in profile.missing_rate_by_group(rows, [("v", "g")]).collect()}
+    assert got == {"a": 14.38, "b": 30.62}
+
+
+def test_no_correlation_with_a_column_that_is_constant_where_both_are_known(spark):
+    rows = spark.createDataFrame([(0.1, float(i)) for i in range(7)] + [(55.3, None)], "x double, y double")
+    got = profile.redundant_column_scan(rows).first()
+    assert (got["n"], got["corr"]) == (7, None)
+
+
+def test_positions_of_ids_beyond_double_precision(spark):
+    ids = [(1 << 53) + i for i in range(40)]
+    got = row_positions(spark.createDataFrame([(i,) for i in reversed(ids)], "loan_id long"), "loan_id").collect()
+    assert sorted((r["loan_id"], r["position"]) for r in got) == [(i, n) for n, i in enumerate(ids)]
