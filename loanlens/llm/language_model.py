@@ -3,9 +3,9 @@
 The model is a bigram model over lower-cased words with an end token for each
 text. The word before is known by one of ``CLASSES`` hash classes, so that the
 totals of all contexts fit a small array at any corpus size. Pairs of a class
-and a word that occur at least twice are kept with their count on a logarithmic
-scale: a pair with level q is put into a Bloom filter as (pair, 1) to (pair, q),
-and a reader probes level after level until one is missing. Absolute
+and a word are kept, however rare, with their count on a logarithmic scale:
+a pair with level q is put into a Bloom filter as (pair, 1) to (pair, q), and a
+reader probes level after level until one is missing. Absolute
 discounting leaves the rest of the probability to word frequencies.
 
 The filter is built in segments by hash range and broadcast in blocks of
@@ -37,7 +37,7 @@ RANGE_WORDS = 2_000_000
 BLOCK_BYTES = 96 << 20
 BITS, PROBES, DISCOUNT = 12, 6, 0.75
 #: The least count of each level.
-LEVELS = np.unique((2 * 1.5 ** np.arange(60)).astype(np.int64))
+LEVELS = np.unique(np.append(1, 2 * 1.5 ** np.arange(60)).astype(np.int64))
 
 
 class Tokens:
@@ -99,7 +99,6 @@ def count_pairs(train: DataFrame, ranges: int) -> DataFrame:
             counts += [np.ones(len(pairs[-2]), np.int32), np.frombuffer(n, np.int32)]
         values, index = np.unique(np.concatenate(pairs), return_inverse=True)
         total = np.bincount(index, np.concatenate(counts)).astype(np.int64)
-        values, total = values[total > 1], total[total > 1]
         level = np.searchsorted(LEVELS, total, "right")
         bits = np.zeros(max(64, -(-int(level.sum()) * BITS // 64) * 64), bool)
         for q in range(1, int(level.max(initial=0)) + 1):

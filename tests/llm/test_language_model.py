@@ -54,6 +54,11 @@ def test_pairs_predict_held_out_texts_better_than_frequencies(spark, monkeypatch
     assert all(math.isclose(r.score, again[i].score, rel_tol=1e-9) and r.n_tokens == again[i].n_tokens for i, r in got.items())
 
 
+def test_a_pair_seen_once_counts(spark):
+    got = scores(spark, documents(spark, ["a b", "a d"]), documents(spark, ["a b", "c d"]))
+    assert got[0].score > got[1].score + 0.1 and math.isclose(got[0].base_score, got[1].base_score)
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["a b", None])
     got = scores(spark, docs, docs.limit(0))
