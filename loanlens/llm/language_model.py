@@ -162,21 +162,13 @@ def score_block(texts: pa.Array, block: PairFilter, ranges: int, totals: np.ndar
     frequency = (np.where(known, counts[at], 0) + smooth) / size
     n = len(texts)
     base = np.bincount(row, np.where(known, np.log10(frequency), 0), n)
-    # A rare word that the filter has adds its own frequency to nothing: the pair alone is nearly all of it.
-    score = np.where(known, np.log10(np.minimum(1, pair + rest[context] * frequency)), np.where(pair > 0, np.log10(np.where(pair > 0, np.minimum(pair, 1), 1)), np.log10(rest[context])))
+    score = np.bincount(row, np.where(known, np.log10(np.minimum(1, pair + rest[context] * frequency)), 0), n)
+    # The frequency of a rare word is added to its pair's share before the logarithm is taken, so both parts go along.
     rare = np.flatnonzero(~known)
-    order = rare[np.lexsort((hashes[rare], row[rare]))]
-    new = np.ones(len(order), bool)
-    new[1:] = (row[order][1:] != row[order][:-1]) | (hashes[order][1:] != hashes[order][:-1])
-    first = np.flatnonzero(new)
-    times = np.diff(np.append(first, len(order)))
-    back = np.add.reduceat((pair[order] == 0).astype(np.int64), first) if len(first) else first
-    listed = pa.StructArray.from_arrays(
-        [pa.array(hashes[order][first].view(np.int64)), pa.array(times.astype(np.int32)), pa.array(back.astype(np.int32))], names=["token", "times", "back"]
-    )
-    bounds = np.searchsorted(row[order][first], np.arange(n + 1)).astype(np.int32)
-    sums = [np.bincount(row, minlength=n), np.bincount(row, known, n).astype(np.int64), base, np.bincount(row, score, n)]
-    return [*[pa.array(x) for x in sums], pa.ListArray.from_arrays(pa.array(bounds), listed)]
+    bounds = pa.array(np.searchsorted(row[rare], np.arange(n + 1)).astype(np.int32))
+    listed = [hashes[rare].view(np.int64), pair[rare].astype(np.float32), rest[context[rare]].astype(np.float32)]
+    sums = [np.bincount(row, minlength=n), np.bincount(row, known, n).astype(np.int64), base, score]
+    return [*[pa.array(x) for x in sums], *[pa.ListArray.from_arrays(bounds, pa.array(x)) for x in listed]]
 
 
 def score_texts(docs: DataFrame, train: DataFrame, smooth: float = 0.5) -> DataFrame:
@@ -225,21 +217,22 @@ def score_texts(docs: DataFrame, train: DataFrame, smooth: float = 0.5) -> DataF
         def start(block=block):
             return lambda texts: score_block(texts, block.value, ranges, *tables.value, size, smooth)
 
-        schema = "n_tokens bigint, n_known bigint, base_score double, score double, rare array<struct<token:bigint,times:int,back:int>>"
+        schema = "n_tokens bigint, n_known bigint, base_score double, score double, __token array<bigint>, __pair array<float>, __rest array<float>"
         parts.append(append_text_columns(rows, start, schema, keep=["__id", *[c for c in docs.columns if c != "text"]]))
     scored = cut_lineage(reduce(DataFrame.unionAll, parts))
 
-    rare = scored.select("__id", F.inline("rare")).join(counts.withColumnRenamed("n", "known"), "token", "left")
-    frequency = F.log10((F.coalesce("known", F.lit(0)) + smooth) / F.lit(size))
+    rare = scored.select("__id", F.inline(F.arrays_zip("__token", "__pair", "__rest")))
+    rare = rare.join(counts.select(F.col("token").alias("__token"), F.col("n").alias("known")), "__token", "left")
+    frequency = (F.coalesce("known", F.lit(0)) + smooth) / F.lit(size)
     added = rare.select(
         "__id",
         F.lit(0).cast("long").alias("n_tokens"),
-        F.when(F.col("known") > 0, F.col("times")).otherwise(0).cast("long").alias("n_known"),
-        (F.col("times") * frequency).alias("base_score"),
-        (F.col("back") * frequency).alias("score"),
+        F.col("known").isNotNull().cast("long").alias("n_known"),
+        F.log10(frequency).alias("base_score"),
+        F.log10(F.least(F.lit(1.0), F.col("__pair") + F.col("__rest") * frequency)).alias("score"),
     )
     summed = scored.select("__id", *sums).unionAll(added).groupBy("__id").agg(*[F.sum(c).alias(c) for c in sums])
-    carried = [c for c in docs.columns if c != "text" and c not in (*sums, "train_tokens", "rare")]
+    carried = [c for c in docs.columns if c != "text" and c not in (*sums, "train_tokens")]
     own = scored.select("__id", *carried) if len(blocks) == 1 else scored.select("__id", *carried).dropDuplicates(["__id"])
     return own.join(summed, "__id").select(*carried, *sums[:2], F.lit(total).cast("long").alias("train_tokens"), *sums[2:])
 

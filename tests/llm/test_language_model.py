@@ -59,6 +59,14 @@ def test_a_pair_seen_once_counts(spark):
     assert got[0].score > got[1].score + 0.1 and math.isclose(got[0].base_score, got[1].base_score)
 
 
+def test_scores_do_not_depend_on_how_many_words_are_common(spark, monkeypatch):
+    docs, held = documents(spark, chains(100, 3)), documents(spark, [*chains(20, 4), "w1 unheard w2"])
+    got = scores(spark, held, docs)
+    monkeypatch.setattr(language_model, "COMMON", 20)
+    again = scores(spark, held, docs)
+    assert all(math.isclose(r.score, again[i].score, rel_tol=1e-6) for i, r in got.items())
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["a b", None])
     got = scores(spark, docs, docs.limit(0))
