@@ -1,17 +1,17 @@
 """Language-model scores from a log-frequency Bloom filter.
 
 The model is a bigram model over lower-cased words with an end token for each
-text. The word before is known by one of ``CLASSES`` hash classes, so that the
-totals of all contexts fit a small array at any corpus size. Pairs of a class
-and a word are kept, however rare, with their count on a logarithmic scale:
-a pair with level q is put into a Bloom filter as (pair, 1) to (pair, q), and a
-reader probes level after level until one is missing. Absolute
+text. Pairs of words are kept, however rare, with their count on a logarithmic
+scale: a pair with level q is put into a Bloom filter as (pair, 1) to (pair, q),
+and a reader probes level after level until one is missing. Absolute
 discounting leaves the rest of the probability to word frequencies.
 
 The filter is built in segments by hash range and broadcast in blocks of
 bounded size; a corpus whose filter needs several blocks is read once for each.
-Frequencies of common words are broadcast too (a bounded number of them); those
-of all other words are joined by a shuffle in which no word is frequent.
+Pairs after a common word are dealt out by the pair, all others by the word
+before, so that a segment also holds the totals of its rare contexts. Counts of
+common words are broadcast (a bounded number of them); the frequencies of all
+other words are joined by a shuffle in which no word is frequent.
 """
 
 from __future__ import annotations
@@ -21,17 +21,19 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.text import BLANK_SEPARATED, LOWER, append_text_columns, find_words, hash_words, mix, pack, read_documents, row_of, text_bytes, unpack
+from loanlens.llm.text import BLANK_SEPARATED, LOWER, append_text_columns, find_words, from_planes, hash_words, mix, pack, planes, read_documents, row_of, text_bytes, unpack
 from loanlens.session import cut_lineage
 
-CLASSES = 1 << 20
 #: The hash that stands for the end of a text.
 END = np.uint64(0x5EED0FE2D)
-#: Words whose frequency is broadcast.
+#: Words whose count is broadcast.
 COMMON = 1 << 17
+#: A pair keeps the upper 40 bits of its second word's hash.
+WORD_SHIFT = np.uint64(24)
 #: Words of text for each hash range; a task holds the pairs of one range.
 RANGE_WORDS = 2_000_000
 BLOCK_BYTES = 96 << 20
@@ -55,13 +57,24 @@ class Tokens:
         self.hashes[self.last] = END
         self.row = np.repeat(np.arange(len(texts)), self.count)
         # The end of one text is the context of the next one's first word.
-        before = np.concatenate([[END], self.hashes[:-1]]) if len(self.hashes) else self.hashes
-        self.context = (mix(before) >> np.uint64(44)).astype(np.int64)
-        self.pairs = (self.context.astype(np.uint64) << np.uint64(44)) | (self.hashes >> np.uint64(20))
+        self.context = np.roll(self.hashes, 1)
+        self.pairs = pair_of(self.context, self.hashes >> WORD_SHIFT)
 
 
-def range_of(pairs: np.ndarray, ranges: int) -> np.ndarray:
-    return ((mix(pairs) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+def pair_of(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A hash of each pair of a word before and the upper bits of a word's hash."""
+    return mix(contexts + words)
+
+
+def look_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value stands in sorted keys, and whether it is one of them."""
+    at = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
+    return at, keys[at] == values
+
+
+def range_of(pairs: np.ndarray, contexts: np.ndarray, common: np.ndarray, ranges: int) -> np.ndarray:
+    """The hash range of each pair; it never falls as the hash of a rare context grows."""
+    return ((np.where(common, pairs, contexts) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
 def count_tokens(train: DataFrame) -> DataFrame:
@@ -76,42 +89,46 @@ def count_tokens(train: DataFrame) -> DataFrame:
     return lists.select(F.inline("counts")).groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(train: DataFrame, ranges: int) -> DataFrame:
-    """For each hash range: its segment of the filter, and the probability it takes from each context."""
+def count_pairs(train: DataFrame, ranges: int, common: Broadcast[np.ndarray]) -> DataFrame:
+    """For each hash range: its segment of the filter, its rare contexts, and the probability it takes from each common one."""
 
     def blobs(texts: pa.Array) -> list[pa.Array]:
-        pairs, n = np.unique(Tokens(texts).pairs, return_counts=True)
-        place = range_of(pairs, ranges)
-        order = np.argsort(place, kind="stable")
-        pairs, n, edges = pairs[order], n[order], np.searchsorted(place[order], np.arange(ranges + 1))
+        tokens = Tokens(texts)
+        pairs, first, n = np.unique(tokens.pairs, return_index=True, return_counts=True)
+        contexts = tokens.context[first]
+        place = range_of(pairs, contexts, look_up(common.value, contexts)[1], ranges)
+        order = np.lexsort((contexts, place))
+        contexts, words, n = contexts[order], tokens.hashes[first[order]] >> WORD_SHIFT, n[order].astype(np.int32)
+        edges = np.searchsorted(place[order], np.arange(ranges + 1))
         out = []
-        for i in range(ranges):
-            part, often = pairs[edges[i] : edges[i + 1]], n[edges[i] : edges[i + 1]]
-            if len(part):
-                out.append({"range": i, "once": pack(part[often == 1]), "more": pack(part[often > 1]), "n": often[often > 1].astype(np.int32).tobytes()})
-        kind = pa.list_(pa.struct([("range", pa.int32()), ("once", pa.binary()), ("more", pa.binary()), ("n", pa.binary())]))
+        for i in np.flatnonzero(np.diff(edges)).tolist():
+            part = slice(edges[i], edges[i + 1])
+            out.append({"range": i, "contexts": pack(contexts[part]), "words": planes(words[part]), "n": planes(n[part])})
+        kind = pa.list_(pa.struct([("range", pa.int32()), ("contexts", pa.binary()), ("words", pa.binary()), ("n", pa.binary())]))
         return [pa.array([out, *[None] * (len(texts) - 1)], kind)]
 
     def segment(key: tuple, table: pa.Table) -> pa.Table:
-        pairs, counts = [], []
-        for once, more, n in zip(*(table.column(c).to_pylist() for c in ("once", "more", "n")), strict=True):
-            pairs += [unpack(once), unpack(more)]
-            counts += [np.ones(len(pairs[-2]), np.int32), np.frombuffer(n, np.int32)]
-        values, index = np.unique(np.concatenate(pairs), return_inverse=True)
-        total = np.bincount(index, np.concatenate(counts)).astype(np.int64)
+        contexts = np.concatenate([unpack(x) for x in table.column("contexts").to_pylist()])
+        words, n = (np.concatenate([from_planes(x, kind) for x in table.column(c).to_pylist()]) for c, kind in (("words", np.uint64), ("n", np.int32)))
+        values, first, index = np.unique(pair_of(contexts, words), return_index=True, return_inverse=True)
+        total = np.bincount(index, n).astype(np.int64)
         level = np.searchsorted(LEVELS, total, "right")
         bits = np.zeros(max(64, -(-int(level.sum()) * BITS // 64) * 64), bool)
         for q in range(1, int(level.max(initial=0)) + 1):
             for place in places(values[level >= q], q, np.uint64(len(bits))):
                 bits[place] = True
-        kept = LEVELS[level - 1] - DISCOUNT
-        contexts, at = np.unique((values >> np.uint64(44)).astype(np.int64), return_inverse=True)
-        mass = [{"context": a, "mass": b} for a, b in zip(contexts.tolist(), np.bincount(at, kept).tolist(), strict=True)]
+        contexts, at = np.unique(contexts[first], return_inverse=True)
+        mass, totals = np.bincount(at, LEVELS[level - 1] - DISCOUNT), np.bincount(at, total)
+        often = look_up(common.value, contexts)[1]
+        taken = [{"context": a, "mass": b} for a, b in zip(contexts[often].view(np.int64).tolist(), mass[often].tolist(), strict=True)]
+        rare = contexts[~often], totals[~often].astype(np.uint32), (1 - mass / totals)[~often].astype(np.float32)
         kind = pa.list_(pa.struct([("context", pa.int64()), ("mass", pa.float64())]))
-        return pa.table({"range": pa.array([key[0].as_py()], pa.int32()), "segment": [np.packbits(bits).tobytes()], "mass": pa.array([mass], kind)})
+        columns = {"segment": np.packbits(bits), "contexts": rare[0], "totals": rare[1], "rest": rare[2]}
+        return pa.table({"range": pa.array([key[0].as_py()], pa.int32()), **{k: [v.tobytes()] for k, v in columns.items()}, "mass": pa.array([taken], kind)})
 
-    lists = append_text_columns(train, lambda: blobs, "blobs array<struct<range:int,once:binary,more:binary,n:binary>>", keep=[])
-    return lists.select(F.inline("blobs")).groupBy("range").applyInArrow(segment, "range int, segment binary, mass array<struct<context:bigint,mass:double>>")
+    lists = append_text_columns(train, lambda: blobs, "blobs array<struct<range:int,contexts:binary,words:binary,n:binary>>", keep=[])
+    schema = "range int, segment binary, contexts binary, totals binary, rest binary, mass array<struct<context:bigint,mass:double>>"
+    return lists.select(F.inline("blobs")).groupBy("range").applyInArrow(segment, schema)
 
 
 def places(pairs: np.ndarray, level: int, size: np.ndarray) -> Iterator[np.ndarray]:
@@ -123,9 +140,11 @@ def places(pairs: np.ndarray, level: int, size: np.ndarray) -> Iterator[np.ndarr
 
 
 class PairFilter:
-    """A block of filter segments, for the hash ranges from ``first`` on."""
+    """A block of filter segments with their rare contexts, for the hash ranges from ``first`` on."""
 
-    def __init__(self, first: int, segments: list[bytes]) -> None:
+    def __init__(self, first: int, segments: list[bytes], contexts: bytes, totals: bytes, rest: bytes) -> None:
+        self.contexts = np.frombuffer(contexts or bytes(8), np.uint64)
+        self.totals, self.rest = np.frombuffer(totals or bytes(4), np.uint32), np.frombuffer(rest or bytes(4), np.float32)
         sizes = np.array([len(s) for s in segments], np.int64)
         self.first, self.last = first, first + len(segments)
         self.start, self.bits = (np.cumsum(sizes) - sizes) * 8, (sizes * 8).astype(np.uint64)
@@ -146,27 +165,34 @@ class PairFilter:
             level[left] = q
         return np.where(level > 0, LEVELS[np.minimum(level, len(LEVELS)) - 1], 0)
 
+    def after(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each rare context occurs, and the probability it leaves to word frequencies."""
+        at, found = look_up(self.contexts, contexts)
+        return np.where(found, self.totals[at], 0), np.where(found, self.rest[at], 1)
+
 
-def score_block(texts: pa.Array, block: PairFilter, ranges: int, totals: np.ndarray, rest: np.ndarray, common: tuple[np.ndarray, np.ndarray], size: float, smooth: float) -> list[pa.Array]:
+def score_block(texts: pa.Array, block: PairFilter, ranges: int, common: tuple[np.ndarray, np.ndarray, np.ndarray], size: float, smooth: float) -> list[pa.Array]:
     """Sums over the tokens of one block, and the tokens whose frequency isn't known yet."""
     tokens = Tokens(texts)
-    place = range_of(tokens.pairs, ranges)
+    keys, counts, left = common
+    at, known = look_up(keys, tokens.hashes)
+    near, often = np.roll(at, 1), np.roll(known, 1)
+    place = range_of(tokens.pairs, tokens.context, often, ranges)
     own = (place >= block.first) & (place < block.last)
-    row, hashes, context = tokens.row[own], tokens.hashes[own], tokens.context[own]
+    row, hashes, at, known, near, often = (x[own] for x in (tokens.row, tokens.hashes, at, known, near, often))
+    total, rest = counts[near], left[near]
+    total[~often], rest[~often] = block.after(tokens.context[own][~often])
     seen = block.counts(tokens.pairs[own], place[own])
-    near = np.maximum(totals[context], 1)
-    pair = np.where(seen > 0, np.maximum(seen - DISCOUNT, 0) / near, 0)
-    keys, counts = common
-    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-    known = keys[at] == hashes
+    # Nothing is known to follow a word that training lacks, whatever the filter says.
+    pair = np.where(total > 0, np.maximum(seen - DISCOUNT, 0) / np.maximum(total, 1), 0)
     frequency = (np.where(known, counts[at], 0) + smooth) / size
     n = len(texts)
     base = np.bincount(row, np.where(known, np.log10(frequency), 0), n)
-    score = np.bincount(row, np.where(known, np.log10(np.minimum(1, pair + rest[context] * frequency)), 0), n)
+    score = np.bincount(row, np.where(known, np.log10(np.minimum(1, pair + rest * frequency)), 0), n)
     # The frequency of a rare word is added to its pair's share before the logarithm is taken, so both parts go along.
     rare = np.flatnonzero(~known)
     bounds = pa.array(np.searchsorted(row[rare], np.arange(n + 1)).astype(np.int32))
-    listed = [hashes[rare].view(np.int64), pair[rare].astype(np.float32), rest[context[rare]].astype(np.float32)]
+    listed = [hashes[rare].view(np.int64), pair[rare].astype(np.float32), rest[rare].astype(np.float32)]
     sums = [np.bincount(row, minlength=n), np.bincount(row, known, n).astype(np.int64), base, score]
     return [*[pa.array(x) for x in sums], *[pa.ListArray.from_arrays(bounds, pa.array(x)) for x in listed]]
 
@@ -184,20 +210,19 @@ def score_texts(docs: DataFrame, train: DataFrame, smooth: float = 0.5) -> DataF
     total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
     size = total + smooth * (distinct + 1)
     ranges = max(1, -(-total // RANGE_WORDS))
-    segments = cut_lineage(count_pairs(train, ranges))
-    sizes = {r["range"]: r["size"] for r in segments.select("range", F.octet_length("segment").alias("size")).collect()}
-
-    totals, mass = np.zeros(CLASSES), np.zeros(CLASSES)
-    for r in segments.select(F.inline("mass")).groupBy("context").agg(F.sum("mass").alias("mass")).toArrow().to_batches():
-        mass[r.column("context").to_numpy()] = r.column("mass").to_numpy()
-    for r in context_totals(counts, train).toArrow().to_batches():
-        totals[r.column("context").to_numpy()] = r.column("n").to_numpy()
-    rest = np.maximum(1 - mass / np.maximum(totals, 1), 1e-6)
-
     top = counts.orderBy(F.desc("n"), "token").limit(COMMON).toArrow()
     keys = np.append(top.column("token").to_numpy().view(np.uint64), [np.uint64(0)] * (top.num_rows == 0))
-    order = np.argsort(keys)
-    common = keys[order], np.append(top.column("n").to_numpy(), [0] * (top.num_rows == 0))[order]
+    often = np.append(top.column("n").to_numpy(), [0] * (top.num_rows == 0))[np.argsort(keys)]
+    keys = np.sort(keys)
+
+    segments = cut_lineage(count_pairs(train, ranges, spark.sparkContext.broadcast(keys)))
+    held_in = ("segment", "contexts", "totals", "rest")
+    sizes = {r["range"]: r["size"] for r in segments.select("range", sum(F.octet_length(c) for c in held_in).alias("size")).collect()}
+    # A word stands before a token as often as it occurs, and an end token before every text.
+    mass = np.zeros(len(keys))
+    for r in segments.select(F.inline("mass")).groupBy("context").agg(F.sum("mass").alias("mass")).toArrow().to_batches():
+        mass[look_up(keys, r.column("context").to_numpy().view(np.uint64))[0]] = r.column("mass").to_numpy()
+    rest = np.maximum(1 - mass / np.maximum(often, 1), 0)
 
     blocks, first, held = [], 0, 0
     for i in range(ranges):
@@ -208,14 +233,15 @@ def score_texts(docs: DataFrame, train: DataFrame, smooth: float = 0.5) -> DataF
     blocks.append((first, ranges))
 
     sums, rows = ("n_tokens", "n_known", "base_score", "score"), docs.withColumn("__id", F.monotonically_increasing_id())
-    tables = spark.sparkContext.broadcast((totals, rest, common))
+    tables = spark.sparkContext.broadcast((keys, often, rest))
     parts = []
     for low, high in blocks:
-        found = {r["range"]: r["segment"] for r in segments.where(F.col("range").between(low, high - 1)).select("range", "segment").toLocalIterator()}
-        block = spark.sparkContext.broadcast(PairFilter(low, [bytes(found.get(i, b"")) for i in range(low, high)]))
+        found = {r["range"]: r for r in segments.where(F.col("range").between(low, high - 1)).select("range", *held_in).toLocalIterator()}
+        bits, *rare = ([bytes(found[i][c]) if i in found else b"" for i in range(low, high)] for c in held_in)
+        block = spark.sparkContext.broadcast(PairFilter(low, bits, *map(b"".join, rare)))
 
         def start(block=block):
-            return lambda texts: score_block(texts, block.value, ranges, *tables.value, size, smooth)
+            return lambda texts: score_block(texts, block.value, ranges, tables.value, size, smooth)
 
         schema = "n_tokens bigint, n_known bigint, base_score double, score double, __token array<bigint>, __pair array<float>, __rest array<float>"
         parts.append(append_text_columns(rows, start, schema, keep=["__id", *[c for c in docs.columns if c != "text"]]))
@@ -237,19 +263,6 @@ def score_texts(docs: DataFrame, train: DataFrame, smooth: float = 0.5) -> DataF
     return own.join(summed, "__id").select(*carried, *sums[:2], F.lit(total).cast("long").alias("train_tokens"), *sums[2:])
 
 
-def context_totals(counts: DataFrame, train: DataFrame) -> DataFrame:
-    """How often each class of words stands before a token; an end token stands before every text."""
-    token = F.col("token")
-    # The class of a token is the top of its scrambled hash, as in Tokens.
-    def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            context = (mix(batch.column(0).to_numpy().view(np.uint64)) >> np.uint64(44)).astype(np.int64)
-            values, at = np.unique(context, return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(np.bincount(at, batch.column(1).to_numpy()).astype(np.int64))], names=["context", "n"])
-
-    return counts.select(token, "n").mapInArrow(classes, "context bigint, n bigint").groupBy("context").agg(F.sum("n").alias("n"))
-
-
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents by a model of four fifths of them; the rest is held out by its id."""
     docs = read_documents(spark, folder).select("doc_id", "text", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1).alias("held_out"))

@@ -3,7 +3,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from loanlens.llm import language_model
+from loanlens.llm.text import mix
 from tests.llm.cases import documents, odd_texts
 
 
@@ -67,6 +71,26 @@ def test_scores_do_not_depend_on_how_many_words_are_common(spark, monkeypatch):
     assert all(math.isclose(r.score, again[i].score, rel_tol=1e-6) for i, r in got.items())
 
 
+def test_scores_match_brute_force_for_words_whose_hashes_begin_alike(spark, monkeypatch):
+    words = np.array([f"w{i}" for i in range(20_000)])
+    begin = mix(language_model.Tokens(pa.array([" ".join(words)])).hashes[:-1]) >> np.uint64(44)
+    order = np.argsort(begin, kind="stable")
+    alike = np.flatnonzero(np.diff(begin[order]) == 0)[:40]
+    texts = [f"{words[order[i + k]]} {'xy'[k]}" for i in alike for k in (0, 1) for _ in range(1 + 2 * k)]
+    own = [tokens(t) for t in texts]
+    count, pairs = Counter(t for o in own for t in o), Counter(p for o in own for p in zip([None, *o], o, strict=False))
+    size, kept, taken = sum(count.values()) + 0.5 * (len(count) + 1), {}, Counter()
+    for (a, b), n in pairs.items():  # counts are known by the least one of their level
+        kept[a, b] = max(x for x in language_model.LEVELS if x <= n) - 0.75
+        taken[a] += kept[a, b]
+    chance = lambda a, b: (kept[a, b] + (count[a] - taken[a]) * (count[b] + 0.5) / size) / count[a]
+    for common in (5, 1000):
+        monkeypatch.setattr(language_model, "COMMON", common)
+        got = scores(spark, documents(spark, texts), documents(spark, texts))
+        right = [math.isclose(got[i].score, sum(math.log10(chance(a, b)) for a, b in zip([None, *o], o, strict=False)), rel_tol=1e-6) for i, o in enumerate(own)]
+        assert sum(right) > 0.9 * len(texts)  # the filter takes a few pairs for more frequent ones
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["a b", None])
     got = scores(spark, docs, docs.limit(0))
