@@ -3,8 +3,8 @@
 Three patterns catch assigned passwords and tokens, cloud access keys and long
 hexadecimal strings. Beyond them, every longer run of key characters that
 follows a sensitive word is compressed with a dictionary made of identifiers
-that are common in code and of the text around it. A name or a repeated string
-adds a few bytes to that; a random key adds most of its own length and is
+that are common in code and of the text around it, without other copies of
+the string. A name adds a few bytes to that; a random key adds most of its own length and is
 reported. A string without a digit is taken for a name.
 """
 
@@ -57,6 +57,13 @@ def novelty(candidate: bytes, surroundings: bytes) -> float:
     return (len(compressor.compress(candidate)) - len(compressor.compress(b""))) / len(candidate)
 
 
+def surroundings(text: bytes, start: int, end: int) -> bytes:
+    """The text around a string without other copies of it, also those that the edge would cut: a key is no less secret for standing there twice."""
+    size, own = end - start, text[start:end].lower()
+    before, after = text[max(0, start - SURROUNDINGS - size) : start].lower(), text[end : end + SURROUNDINGS + size].lower()
+    return before.replace(own, b" " * size)[-SURROUNDINGS:] + after.replace(own, b" " * size)[:SURROUNDINGS]
+
+
 def find_secrets(text: bytes, hex_runs: list[tuple[int, int]], key_runs: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     """Start, kind and end of each secret in one text, in order."""
     found = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
@@ -66,8 +73,7 @@ def find_secrets(text: bytes, hex_runs: list[tuple[int, int]], key_runs: list[tu
     for a, b in key_runs:
         if not re.search(rb"[0-9]", text[a:b]) or not SENSITIVE.search(text, max(0, a - CONTEXT), a) or any(x < b and a < y for x, _, y in certain):
             continue
-        around = text[max(0, a - SURROUNDINGS) : a] + text[b : b + SURROUNDINGS]
-        if novelty(text[a:b], around) >= NOVELTY:
+        if novelty(text[a:b], surroundings(text, a, b)) >= NOVELTY:
             found.append((a, 3, b))
     return sorted(found)
 

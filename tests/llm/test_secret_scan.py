@@ -35,7 +35,7 @@ def test_novelty_reports_random_keys_and_leaves_names(spark):
     texts = [f"the authorization header carries {key} here", "authorization getAuthorizationHeaderValue now", f"plain {key} text", f"bearer {key} and {key} again", "Secret: SGVsbG9Xb3JsZA"]
     rows = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.secrets] for r in secret_scan.mark_secrets(documents(spark, texts)).collect()}
     assert rows[0] == [("novel", key)] and rows[1] == [] and rows[2] == []
-    assert rows[3] == []  # a string that the text repeats is known, not novel
+    assert rows[3] == [("novel", key)] * 2
     assert [k for k, _ in rows[4]] == ["assign"]
 
 
