@@ -5,7 +5,9 @@ hexadecimal strings. Beyond them, every longer run of key characters that
 follows a sensitive word is compressed with a dictionary made of identifiers
 that are common in code and of the text around it, without other copies of
 the string. A name adds a few bytes to that; a random key adds most of its own length and is
-reported. A string without a digit is taken for a name.
+reported. So is a shorter one, or one of letters only, that is the value of a
+sensitive name. Elsewhere a string without a digit is taken for a name, since
+ordinary words are as novel as keys.
 """
 
 from __future__ import annotations
@@ -23,10 +25,17 @@ from loanlens.llm.text import append_text_columns, find_words, read_documents, r
 ASSIGNED = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE)
 ACCESS_KEY = re.compile(rb"AKIA[A-Z0-9]+")
 SENSITIVE = re.compile(rb"passw|secret|token|api.?key|credential|private|bearer|auth|signature|access.?key", re.IGNORECASE)
+#: A value given to a sensitive name; the name may go on after an underscore or hyphen.
+GIVEN = re.compile(
+    rb"""(?:passw(?:or)?d|passphrase|secret|token|credential|signature|bearer|auth(?:orization)?|(?:api|private|access)[_-]?key)s?(?:[_-]\w{1,30})?["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_=-]+)""",
+    re.IGNORECASE,
+)
 
 MIN_ASSIGNED, MIN_ACCESS_KEY, MIN_HEX = 6, 20, 24
 #: A novel string has at least so many characters, of which at least so large a share stays after compression.
 MIN_NOVEL, NOVELTY = 20, 0.8
+#: The same for the value of a sensitive name, which may be all letters.
+MIN_GIVEN = 8
 #: How far before a string a sensitive word may stand, and how much text around it counts as known.
 CONTEXT, SURROUNDINGS = 40, 400
 
@@ -70,6 +79,10 @@ def find_secrets(text: bytes, hex_runs: list[tuple[int, int]], key_runs: list[tu
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= MIN_ACCESS_KEY]
     found += [(a, 2, b) for a, b in hex_runs]
     certain = sorted(found)
+    for a, b in (m.span(1) for m in GIVEN.finditer(text)):
+        if b - a >= MIN_GIVEN and not any(x < b and a < y for x, _, y in certain) and novelty(text[a:b], surroundings(text, a, b)) >= NOVELTY:
+            found.append((a, 3, b))
+    certain = sorted(found)
     for a, b in key_runs:
         if not re.search(rb"[0-9]", text[a:b]) or not SENSITIVE.search(text, max(0, a - CONTEXT), a) or any(x < b and a < y for x, _, y in certain):
             continue

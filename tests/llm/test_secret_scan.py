@@ -39,6 +39,13 @@ def test_novelty_reports_random_keys_and_leaves_names(spark):
     assert [k for k, _ in rows[4]] == ["assign"]
 
 
+def test_values_of_sensitive_names_may_be_short_or_all_letters(spark):
+    values = ["9f8a7b6c5d4e3f2a", "kQzXvBnMwTrYpLsDfGhJ", "x7Kq2mZp"]
+    texts = [f"auth = {values[0]}", f'"private_key": "{values[1]}"', f"auth={values[2]};", "Author: Washington", "the authority of the government", "auth = authorization"]
+    rows = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.secrets] for r in secret_scan.mark_secrets(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(6)] == [*([("novel", v)] for v in values), [], [], []]
+
+
 def test_redaction_masks_every_secret_once(spark):
     texts = [*sample_texts(), "é token = 'abcdef0123456789abcdef0123' end"]
     docs = documents(spark, texts)
