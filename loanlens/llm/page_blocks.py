@@ -18,6 +18,7 @@ BOUNDS = frozenset("ul ol menu dl table select html body div article section asi
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
+    |<svg\b(?:"[^"]*"|'[^']*'|[^>"'])*+(?<=/)>
     |<(script|style|title|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1[^>]*>|\Z)
     |<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>
     |<[a-z/!?][^>]*(?:>|\Z)
@@ -25,7 +26,8 @@ TOKEN = re.compile(
     re.S | re.I | re.X,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+UNDISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 
 
 class Block(NamedTuple):
@@ -34,6 +36,14 @@ class Block(NamedTuple):
     linked: int
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden`` or a style that doesn't display it."""
+    for name, value in ATTRIBUTE.findall(attributes):
+        if name.lower() == "hidden" or (name.lower() == "style" and UNDISPLAYED.search(html.unescape(value.strip("\"'")))):
+            return True
+    return False
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks of a page that hold text, in order.
 
@@ -85,7 +95,7 @@ def leaf_blocks(page: str) -> list[Block]:
                     break
             if name != "hr":
                 words = re.findall("[a-z]+", " ".join(NAMED.findall(attributes or "")).lower())
-                stack.append((name, (f"<{name}>", *words), bool(attributes and HIDDEN.search(attributes))))
+                stack.append((name, (f"<{name}>", *words), is_hidden(attributes or "")))
     flush()
     return blocks
 

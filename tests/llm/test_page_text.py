@@ -14,6 +14,19 @@ def test_blocks_decode_references_and_survive_broken_markup():
     assert leaf_blocks("") == [] and leaf_blocks("<") == leaf_blocks("<" * 1) and leaf_blocks("<!doctype html>") == []
 
 
+def test_only_hidden_elements_lose_their_text():
+    shown = ['class="wrapper overflow-hidden"', 'aria-hidden="false"', "data-hidden", 'title="display:none"', 'class="hidden"', 'style="color:red"']
+    for attributes in shown:
+        assert [b.text for b in leaf_blocks(f"<div {attributes}><p>story</p></div>")] == ["story"], attributes
+    for attributes in ("hidden", 'id=a HIDDEN=""', 'style="color:red; display : none"', "style=display:none"):
+        assert [b.text for b in leaf_blocks(f"<div {attributes}><p>story</p></div><p>end")] == ["end"], attributes
+
+
+def test_a_self_closed_drawing_ends_at_its_own_tag():
+    page = '<p>a<svg viewBox="0 0 1 1"/>b</p><p>c<svg><path d="x"/><text>no</text></svg>d</p><p>e<svg />f'
+    assert [b.text for b in leaf_blocks(page)] == ["ab", "cd", "ef"]
+
+
 def test_labels_held_out_pages(spark):
     rng = random.Random(1234)
     made = [invent_page(rng) for _ in range(300)]
