@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.text import append_text_columns, find_words, read_documents, row_of, text_bytes
+from loanlens.llm.text import append_text_columns, find_words, read_documents, row_of, set_names_aside, text_bytes
 
 ASSIGNED = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE)
 ACCESS_KEY = re.compile(rb"AKIA[A-Z0-9]+")
@@ -133,8 +133,10 @@ def mark_secrets(docs: DataFrame, text: str = "text", keep: list[str] | None = N
 
 def redact(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """Replace every secret in a text by ``mask``; other texts and all other columns stay as they are."""
-    marked = mark_secrets(docs, text)
-    body = F.col(f"`{text}`")
+    aside, own = set_names_aside(docs)
+    at = docs.columns.index(text)
+    body = F.col(f"__{at}")
+    marked = mark_secrets(aside, f"__{at}")
     cut = F.aggregate(
         "secrets",
         F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
@@ -144,7 +146,8 @@ def redact(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataF
         ).otherwise(F.struct(out["done"].alias("done"), F.greatest(out["at"], s["end"]).alias("at"))),
         lambda out: F.concat(out["done"], F.substring(body, out["at"] + 1, F.length(body))),
     )
-    return marked.withColumn(text, F.when(F.size("secrets") > 0, cut).otherwise(body)).select(*docs.columns)
+    own[at] = F.when(F.size("secrets") > 0, cut).otherwise(body).alias(text)
+    return marked.select(*own)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import connect
-from loanlens.llm.text import append_text_columns, read_documents
+from loanlens.llm.text import append_text_columns, read_documents, set_names_aside
 from loanlens.session import cut_lineage, ship_package
 
 SHINGLE_WORDS = 4
@@ -116,6 +116,28 @@ def link_close(prints: DataFrame, distance: int = DISTANCE, blocks: int = BLOCKS
     return link_listed(groups, distance).union(link_through_middles(crowded, distance)).distinct()
 
 
+def find_groups(marked: DataFrame, distance: int, compared: int) -> DataFrame:
+    """``fingerprint``, ``least`` (its smallest doc_id) and ``root`` of every distinct fingerprint.
+
+    ``root`` is the smallest such pair (``least``, ``fingerprint``) in the group,
+    pairs without an id last, so no group has to be gathered to find its smallest id.
+    """
+    distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
+    node = F.struct(F.col("least").isNull().alias("nameless"), F.coalesce("least", F.lit(0).cast(marked.schema["doc_id"].dataType)).alias("least"), "fingerprint")
+    nodes = distinct.select("fingerprint", node.alias("node"))
+    links = link_close(distinct.select("fingerprint"), distance, compared=compared)
+    for end in ("a", "b"):
+        links = links.join(nodes.select(F.col("fingerprint").alias(end), F.col("node").alias(f"{end}_node")), end)
+    roots = connect(links.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
+    rooted = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("root"))
+    return distinct.join(rooted, "fingerprint")
+
+
+def check_distance(distance: int) -> None:
+    if distance % 2:
+        raise ValueError("distance must be even")
+
+
 def group_near_duplicates(
     docs: DataFrame, size: int = SHINGLE_WORDS, distance: int = DISTANCE, text: str = "text", compared: int = COMPARED
 ) -> DataFrame:
@@ -127,15 +149,10 @@ def group_near_duplicates(
     word have fingerprint zero and are grouped like any other. Repeated rows
     stay. A group without any doc_id has a null component.
     """
-    if distance % 2:
-        raise ValueError("distance must be even")
+    check_distance(distance)
     marked = cut_lineage(add_fingerprints(docs, size, text, keep=["doc_id"]))
-    distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
-    roots = connect(link_close(distinct.select("fingerprint"), distance, compared=compared))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return marked.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = F.when(~F.col("root.nameless"), F.col("root.least")).alias("component_id")
+    return marked.join(find_groups(marked, distance, compared).select("fingerprint", smallest), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,13 +161,23 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_first(docs: DataFrame, size: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """Of each group of near-duplicates the row with the smallest doc_id, with its own columns.
+def keep_first(docs: DataFrame, size: int = SHINGLE_WORDS, distance: int = DISTANCE, text: str = "text") -> DataFrame:
+    """One row of each group of near-duplicates, with its own columns as they are.
 
-    Rows that repeat this id count once. Rows without an id can't be told
-    apart and are kept.
+    That with the smallest doc_id stays. Ids may repeat: different texts that
+    share one are judged by their text, and equal rows count once. A row without an id stays
+    only if its whole group has none.
     """
-    groups = group_near_duplicates(docs, size, distance)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).unionAll(docs.where("doc_id is null"))
+    check_distance(distance)
+    aside, own = set_names_aside(docs)
+    doc_id, body = (F.col(f"__{docs.columns.index(c)}") for c in ("doc_id", text))
+    digest = F.xxhash64(F.coalesce(body, F.lit(""))).alias("digest")
+    marked = cut_lineage(add_fingerprints(aside.select(doc_id.alias("doc_id"), digest, body.alias("text")), size, keep=["doc_id", "digest"]))
+    groups = find_groups(marked, distance, COMPARED)
+    first = groups.where(F.col("root.fingerprint") == F.col("fingerprint")).select("fingerprint", "least")
+    chosen = marked.join(first, (marked["fingerprint"] == first["fingerprint"]) & marked["doc_id"].eqNullSafe(first["least"]), "left_semi")
+    # Rows of one id and fingerprint are near-duplicates too: the smallest digest stands for them.
+    chosen = chosen.groupBy("doc_id", "fingerprint").agg(F.min("digest").alias("digest")).select("doc_id", "digest")
+    with_digest = aside.withColumn("digest", digest)
+    kept = with_digest.join(chosen, doc_id.eqNullSafe(chosen["doc_id"]) & (with_digest["digest"] == chosen["digest"]), "left_semi")
+    return kept.withColumn("__id", doc_id).dropDuplicates(["__id", "digest"]).select(*own)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,6 +62,11 @@ def append_text_columns(
     return source.mapInArrow(run, StructType([*fields, *added.fields]))
 
 
+def set_names_aside(df: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The same rows under numbered column names, which no computed column takes, and the columns under their own names again."""
+    return df.toDF(*[f"__{i}" for i in range(len(df.columns))]), [F.col(f"__{i}").alias(c) for i, c in enumerate(df.columns)]
+
+
 def split_batch(batch: pa.RecordBatch, column: int, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of a batch with at most ``limit`` bytes of text, or one row."""
     if not batch.num_rows:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.text import ALPHANUMERIC, LOWER, RangeHash, append_text_columns, find_words, hash_words, read_documents, row_of, text_bytes
+from loanlens.llm.text import ALPHANUMERIC, LOWER, RangeHash, append_text_columns, find_words, hash_words, read_documents, row_of, set_names_aside, text_bytes
 
 WINDOW = 10
 GRAM = 5
@@ -177,6 +177,13 @@ def mark_overlaps(
     return out.select(*kept, "n_words", "hit_words", "item_ids")
 
 
+def drop_overlapping(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` without any word inside a benchmark passage, with all their columns as they are."""
+    aside, own = set_names_aside(docs)
+    marked = mark_overlaps(aside, benchmark, f"__{docs.columns.index(text)}")
+    return marked.where(F.size("hit_words") == 0).select(*own)
+
+
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats benchmark items, and which."""
     marked = mark_overlaps(read_documents(spark, folder), read_documents(spark, folder, "benchmark"), keep=["doc_id"])

@@ -33,6 +33,20 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert got[42].text.endswith(" [secret]'") and all(got[i].text == texts[i] for i in got if i != 42)
 
 
+def test_own_columns_come_out_unchanged(spark, tmp_path):
+    rng = random.Random(22)
+    own = {"n_words": 7, "hit_words": 8, "item_ids": 9, "secrets": "mine", "fingerprint": "fp", "statistics": 1}
+    rows = [(i % 9, prose(rng, 150) + " token = '0123456789abcdef01234567'", "en", "src0", 3, *own.values()) for i in range(12)]
+    write_tables(spark, str(tmp_path), [], [], [(1, "none of these words")])
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, n_words int, hit_words int, item_ids int, secrets string, fingerprint string, statistics int")
+    for _, stage in pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns[5:] == list(own)
+    got = docs.collect()
+    assert len(got) == len(rows) and sorted(r.doc_id for r in got) == sorted(i % 9 for i in range(12))
+    assert all(r[5:] == tuple(own.values()) and r.text.endswith("[secret]'") for r in got)
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, str(tmp_path), [], [], [])
     assert pipeline.run(spark, str(tmp_path)).count() == 0

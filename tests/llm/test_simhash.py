@@ -63,3 +63,11 @@ def test_components_of_a_long_path_and_a_hub(spark):
     random.Random(1).shuffle(links)
     got = {r.node: r.root for r in connect(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(1, 301)}, **{i: 1000 for i in range(1001, 1300)}}
+
+
+def test_keeps_one_row_of_each_group_whatever_its_id(spark):
+    rng = random.Random(12)
+    one, two, three, four = (prose(rng, 80) for _ in range(4))
+    rows = [(5, one, "a"), (5, two, "b"), (7, three, "c"), (7, three, "c"), (3, one, "d"), (9, two + "\n", "e"), (None, three, "f"), (None, four, "g"), (None, four, "g")]
+    got = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")).collect()
+    assert sorted((r.doc_id or 0, r.text, r.fingerprint) for r in got) == sorted([(3, one, "d"), (5, two, "b"), (7, three, "c"), (0, four, "g")])
