@@ -23,14 +23,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, that with the smallest id."""
     return simhash.keep_first(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
-    marked = winnowing.mark_overlaps(docs, read_documents(spark, sf_dir, "benchmark"))
-    return marked.where(F.size("hit_words") == 0).select(*docs.columns)
+    return winnowing.drop_overlapping(docs, read_documents(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
