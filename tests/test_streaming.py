@@ -1,4 +1,5 @@
 import datetime as dt
+import hashlib
 import tempfile
 
 from pyspark.sql import functions as F
@@ -29,6 +30,22 @@ def test_stream_upsert_matches_batch_and_restarts(spark, tiny):
     assert sorted(map(tuple, again.select(*CMP).collect())) == sorted(map(tuple, out.select(*CMP).collect()))
 
 
+def test_a_reference_stored_on_another_date_is_updated_in_place(spark):
+    from loanlens.schema import APPLICATIONS, LOANS
+    from loanlens.streaming.upsert import read_state, run_stream_upsert
+
+    work, root = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    day, old = dt.date(2026, 11, 3), dt.date(2026, 10, 1)
+    ref = hashlib.sha256(b"CUST_1-2026-11-03").hexdigest()[:32]
+    loan = lambda i, r, d: (i, r, "CUST_1", "MEDICAL", "A", None, None, 12, None, None, None, None, d, "synthetic_daily", dt.datetime(2026, 10, 2))
+    spark.createDataFrame([loan(1, ref, old), loan(2, "0" * 32, day)], LOANS).write.parquet(f"{work}/loans.parquet")
+    application = lambda seq, amount: ("b", seq, dt.datetime(2026, 11, 3), day, "CUST_1", "MEDICAL", "B", amount, None, 12, 0.1, 0.0, 0.1)
+    for seq in (5, 6):
+        spark.createDataFrame([application(seq, 100.0 * seq)], APPLICATIONS).coalesce(1).write.mode("append").parquet(f"{work}/applications.parquet")
+    got = read_state(spark, run_stream_upsert(spark, work, root, max_files_per_trigger=1)).orderBy("loan_id").collect()
+    assert [(r["loan_id"], r["loan_date"], r["loan_amnt"]) for r in got] == [(1, day, 600), (2, day, None)]
+
+
 def test_stream_daily_intake_matches_batch(spark, tiny):
     root = tempfile.mkdtemp(prefix="run-")
     got = stream_daily_intake(spark, tiny, root)
