@@ -73,19 +73,31 @@ def ml_features(loans: DataFrame, customers: DataFrame, bureau: DataFrame, citie
     """
     out = [c for c in ML_FEATURE_COLUMNS if columns is None or c in columns]
     loan_cols = ["loan_id", "client_id"] + [c for c in LOAN_VIEW_COLUMNS[2:] if c in out]
-    cust_cols = [c for c in CUSTOMER_VIEW_COLUMNS if c in out] + ["city_id"]
-    bur_cols = [c for c in BUREAU_VIEW_COLUMNS if c in out]
     hist = loans.where(F.col("data_source") == "historical").select("application_ref", *loan_cols)
     book = first_by(hist, ["application_ref"], ["loan_id"]).select(*loan_cols)
+    return join_profiles(book, customers, bureau, cities, out, "inner").select(*out)
+
+
+def pending_loans(loans: DataFrame, customers: DataFrame, bureau: DataFrame, cities: DataFrame) -> DataFrame:
+    """Daily loans without an outcome, with the same client values as the modelling table, NULL where a client has none."""
+    pending = loans.where((F.col("data_source") == "synthetic_daily") & F.col("loan_status").isNull())
+    pending = pending.select("application_ref", *LOAN_VIEW_COLUMNS)
+    return join_profiles(pending, customers, bureau, cities, ML_FEATURE_COLUMNS, "left").select("application_ref", *ML_FEATURE_COLUMNS)
+
+
+def join_profiles(book: DataFrame, customers: DataFrame, bureau: DataFrame, cities: DataFrame, out: list[str], how: str) -> DataFrame:
+    """Loans with those ``out`` columns that come from their client's current profile, bureau record and city."""
+    cust_cols = [c for c in CUSTOMER_VIEW_COLUMNS if c in out] + ["city_id"]
+    bur_cols = [c for c in BUREAU_VIEW_COLUMNS if c in out]
     cust = latest_by(customers.select("client_id", "created_at", *dict.fromkeys(cust_cols)),
                      ["client_id"], ["created_at"]).select("client_id", *dict.fromkeys(cust_cols))
     order = ["cred_hist_length", "past_delinquencies", "open_accounts", "credit_utilization_ratio", "default_on_file"]
     bur = latest_by(bureau.select("client_id", *order), ["client_id"], order).select("client_id", *bur_cols)
-    joined = book.join(cust, "client_id", "inner").join(bur, "client_id", "inner")
+    joined = book.join(cust, "client_id", how).join(bur, "client_id", how)
     if "country" in out:
         city = broadcast_if_small(cities.select("city_id", "country"))
         joined = joined.join(city, "city_id", "left")
-    return joined.select(*out)
+    return joined
 
 
 def with_age_bucket_mean(features: DataFrame) -> DataFrame:

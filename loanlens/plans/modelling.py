@@ -15,15 +15,17 @@ import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlens.operators import explain, features as feat, metrics, models, validate
+from loanlens.functions.ordering import attach_row
+from loanlens.operators import explain, features as feat, metrics, models, thresholds, validate
 from loanlens.operators.bundle import load_bundle, read_manifest, save_bundle, validate_manifest
 from loanlens.operators.scores import decide
 from loanlens.operators.smote import smote
+from loanlens.operators.treeshap import sum_attributions
 from loanlens.operators.treeshap import tree_shap as shap_table
-from loanlens.plans.portfolio import features_of
+from loanlens.plans.portfolio import features_of, pending_features
 from loanlens.schema import APPLICATION_CATEGORICALS, APPLICATION_NUMERICS, model_inputs
 from loanlens.session import checkpoint_root, code_version, cut_lineage
 from loanlens.sources.tables import Tables, table_path
@@ -196,9 +198,9 @@ def _fold_metrics(scored: DataFrame) -> list[dict]:
     return [r.asDict() for r in auc.join(ap, "fold").orderBy("fold").collect()]
 
 
-def cross_validated(rows: DataFrame, feature_set: str, kind: str, sampler: str | None = None,
-                    k: int = K_FOLDS, n_trees: int = models.N_TREES) -> list[dict]:
-    """Per-fold out-of-fold ROC-AUC and average precision; each fold refits the whole model."""
+def held_out_scores(rows: DataFrame, feature_set: str, kind: str, sampler: str | None = None,
+                    k: int = K_FOLDS, n_trees: int = models.N_TREES) -> DataFrame:
+    """Score every row once, by a model refitted on the other folds: loan_id, fold, score and label."""
     folds = feat.stratified_kfold(rows, k)
     data = cut_lineage(rows.join(folds, "loan_id"))
 
@@ -214,7 +216,13 @@ def cross_validated(rows: DataFrame, feature_set: str, kind: str, sampler: str |
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    return _fold_metrics(scored)
+    return scored
+
+
+def cross_validated(rows: DataFrame, feature_set: str, kind: str, sampler: str | None = None,
+                    k: int = K_FOLDS, n_trees: int = models.N_TREES) -> list[dict]:
+    """Per-fold out-of-fold ROC-AUC and average precision; each fold refits the whole model."""
+    return _fold_metrics(held_out_scores(rows, feature_set, kind, sampler, k, n_trees))
 
 
 def _summary(per_fold: list[dict]) -> dict:
@@ -331,8 +339,10 @@ def ensure_bundle(spark: SparkSession, folder: str, feature_set: str = "at_appli
     """The deployed model's bundle for this input snapshot, trained and saved if absent.
 
     Fits class-weighted boosted trees on every complete row, checks the fitted
-    row count against an independent count, cross-validates, validates the
+    row count against an independent count, cross-validates, prices the
+    cross-validated scores to find the model's own cutoff, validates the
     manifest and publishes the bundle by renaming a finished staging folder.
+    The priced scores stay beside the model as ``cutoffs``.
     """
     from loanlens.plans.publish import _fs, path_exists
 
@@ -345,8 +355,11 @@ def ensure_bundle(spark: SparkSession, folder: str, feature_set: str = "at_appli
     model = models.fit_scoring_model(rows, feature_set, "boosted", n_trees=n_trees)
     if model.n_rows_fit != n_counted:
         raise RowCountMismatch(f"fit used {model.n_rows_fit} rows but {n_counted} complete rows exist")
-    cv = _summary(cross_validated(rows, feature_set, "boosted", n_trees=n_trees))
+    scored = held_out_scores(rows, feature_set, "boosted", n_trees=n_trees)
+    cv = _summary(_fold_metrics(scored))
+    cutoffs = cut_lineage(price_cutoffs(scored, rows))
     manifest = {
+        "cutoff": float(cutoffs.first()["recommended"]),
         "feature_set": feature_set,
         "trained_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(timespec="seconds"),
         "trained_on_n_rows": int(model.n_rows_fit),
@@ -354,6 +367,7 @@ def ensure_bundle(spark: SparkSession, folder: str, feature_set: str = "at_appli
         "params": model.params,
     }
     staging = f"{path}.staging-{uuid.uuid4().hex}"
+    cutoffs.coalesce(1).write.parquet(f"{staging}/cutoffs")
     save_bundle(spark, staging, model, manifest, expected_n_rows=n_counted)
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, path)
@@ -363,6 +377,19 @@ def ensure_bundle(spark: SparkSession, folder: str, feature_set: str = "at_appli
     return path
 
 
+def price_cutoffs(scored: DataFrame, features: DataFrame) -> DataFrame:
+    """The cheapest cutoff for each recovery rate, priced on scores of rows that their model was not fitted on."""
+    scored = scored.where("label is not null")
+    terms = features.select("loan_id", F.col("loan_amnt").cast("double").alias("loan_amnt"), F.col("loan_int_rate").cast("double").alias("loan_int_rate"), "loan_term_months")
+    best = thresholds.cost_optimal_threshold(thresholds.cost_sweep(thresholds.costed(scored.join(terms, "loan_id"))))
+    return attach_row(best, scored.agg(F.count("*").alias("n"))).select("recovery", "n", "threshold", "avg_cost", "recommended")
+
+
+def tune_bundle_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """The deployed model's own cutoff, from the cost of its errors on rows held out of its fits."""
+    return spark.read.parquet(f"{ensure_bundle(spark, folder)}/cutoffs")
+
+
 def train_and_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """The saved application model's manifest."""
     path = ensure_bundle(spark, folder)
@@ -382,15 +409,11 @@ def model_bundle(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(not errors, errors)], "valid boolean, errors array<string>")
 
 
-def refit_full(spark: SparkSession, folder: str, feature_set: str = "at_application") -> DataFrame:
+def refit_full(spark: SparkSession, folder: str, feature_set: str = "at_application", n_trees: int = models.N_TREES) -> DataFrame:
     """Refit on every complete row and compare the fitted row count with an independent count."""
     features = features_of(Tables(spark, folder))
     n_counted = count_complete(features, feature_set)
-    if feature_set == "at_application":
-        n_fit = read_manifest(spark, ensure_bundle(spark, folder, feature_set))["trained_on_n_rows"]
-    else:
-        rows = cut_lineage(feat.complete_rows(features, feature_set))
-        n_fit = models.fit_scoring_model(rows, feature_set, "boosted").n_rows_fit
+    n_fit = models.fit_scoring_model(cut_lineage(feat.complete_rows(features, feature_set)), feature_set, "boosted", n_trees=n_trees).n_rows_fit
     if n_fit != n_counted:
         raise RowCountMismatch(f"fit used {n_fit} rows but {n_counted} complete rows exist")
     return spark.createDataFrame([(feature_set, int(n_fit), int(n_counted), n_fit == n_counted)],
@@ -454,7 +477,52 @@ def decide_forms(forms: DataFrame, model: models.ScoringModel, classifier_path:
     return decided.unionByName(rejected)
 
 
-def decide_and_explain(spark: SparkSession, folder: str, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+def decide_and_explain(spark: SparkSession, folder: str, cutoff: float | None = DEFAULT_CUTOFF) -> DataFrame:
+    """Decide every application form with the deployed model; without a cutoff its own one, tuned by cost, applies."""
     path = ensure_bundle(spark, folder)
-    model, _ = load_bundle(spark, path)
+    model, manifest = load_bundle(spark, path)
+    cutoff = manifest["cutoff"] if cutoff is None else cutoff
     return decide_forms(Tables(spark, folder).application_forms, model, f"{path}/model/classifier", cutoff)
+
+
+def rank_features(rows: DataFrame, model: models.ScoringModel, classifier_path: str) -> DataFrame:
+    """Mean absolute attribution of every model feature over some rows, largest first.
+
+    The attributions are summed where they are computed; none is stored.
+    """
+    x = rows.select(model.preprocessor.features_column().alias("features"))
+    totals = sum_attributions(x, "features", classifier_path, len(model.feature_names))
+    names = F.array(*[F.struct(F.lit(n).alias("feature"), F.lit(f).alias("field")) for n, f in zip(model.feature_names, model.preprocessor.slot_fields, strict=True)])
+    means = totals.withColumn("name", F.get(names, F.col("slot"))).select("slot", "name.feature", "name.field", "n", (F.col("total") / F.col("n")).alias("mean_abs"))
+    # One row for each feature, so a single task ranks them.
+    return means.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("mean_abs"), "slot")))
+
+
+def bundle_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Which features drive the deployed model, over every row it was fitted on."""
+    path = ensure_bundle(spark, folder)
+    model, _ = load_bundle(spark, path)
+    return rank_features(fitting_rows(spark, folder).where("loan_status is not null"), model, f"{path}/model/classifier")
+
+
+def score_pending(pending: DataFrame, model: models.ScoringModel, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+    """Score loans that have all numbers the model reads, and name the missing ones of the others, which get no decision."""
+    numeric = sorted(model.preprocessor.numeric)
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in numeric])).alias("missing")
+    flagged = pending.select("*", missing)
+    ids = ["loan_id", "application_ref", "missing"]
+    scored = model.score(flagged.where(F.size("missing") == 0), keep=ids)
+    unscored = flagged.where(F.size("missing") > 0).select(*ids, F.lit(None).cast("double").alias("score"))
+    return scored.unionByName(unscored).withColumn("decision", decide(F.col("score"), cutoff))
+
+
+def score_pending_loans(spark: SparkSession, folder: str, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+    """Default score and decision of every daily loan that has no outcome yet.
+
+    The predictions are written as a table of their own below the shared
+    checkpoint folder; the loans keep their empty label.
+    """
+    model, _ = load_bundle(spark, ensure_bundle(spark, folder))
+    path = f"{checkpoint_root(spark)}/predictions/{uuid.uuid4().hex}"
+    score_pending(pending_features(Tables(spark, folder)), model, cutoff).write.parquet(path)
+    return spark.read.parquet(path)

@@ -152,6 +152,11 @@ def features_of(tables: Tables, columns: list[str] | None = None) -> DataFrame:
     return views.ml_features(tables.loans, tables.customers, tables.credit_bureau, tables.cities, columns)
 
 
+def pending_features(tables: Tables) -> DataFrame:
+    """Daily loans that await an outcome, with the values that a model reads."""
+    return views.pending_loans(tables.loans, tables.customers, tables.credit_bureau, tables.cities)
+
+
 SUMMARY_COLUMNS = ["loan_grade", "country", "loan_status", "loan_amnt"]
 
 

@@ -140,3 +140,59 @@ def test_holdout_cv_agreement_arithmetic(spark, sf001):
         assert 0 < r["holdout"] <= 1 and 0 < r["cv_mean"] <= 1
         assert r["gap"] == pytest.approx(abs(r["holdout"] - r["cv_mean"]))
         assert r["ok"] == (r["gap"] < 0.02)
+
+
+@pytest.fixture(scope="module")
+def small_bundle(spark, tiny):
+    return M.ensure_bundle(spark, tiny, n_trees=8)
+
+
+def test_cutoffs_are_priced_on_held_out_scores(spark, tiny, small_bundle):
+    rows = M.fitting_rows(spark, tiny).where("loan_status is not null")
+    got = spark.read.parquet(f"{small_bundle}/cutoffs").orderBy("recovery").collect()
+    assert [r["recovery"] for r in got] == [0.0, 0.2, 0.4] and {r["n"] for r in got} == {rows.count()}
+    assert got[0]["threshold"] <= got[1]["threshold"] <= got[2]["threshold"]
+    assert got[0]["avg_cost"] >= got[1]["avg_cost"] >= got[2]["avg_cost"]
+    assert {r["recommended"] for r in got} == {read_manifest(spark, small_bundle)["cutoff"]}
+
+
+def test_price_cutoffs_on_known_scores(spark):
+    """Two defaults of 1000 and two good loans that would earn 100 each; only the cutoff between them costs nothing."""
+    scored = spark.createDataFrame([(1, 0, 0.9, 1), (2, 0, 0.8, 1), (3, 1, 0.3, 0), (4, 1, 0.2, 0), (5, 1, 0.5, None)], "loan_id long, fold int, score double, label int")
+    terms = spark.createDataFrame([(i, 1000.0, None if i == 4 else 10.0, 12) for i in range(1, 6)], "loan_id long, loan_amnt double, loan_int_rate double, loan_term_months int")
+    got = M.price_cutoffs(scored, terms).collect()
+    assert {(r["n"], r["threshold"], r["avg_cost"], r["recommended"]) for r in got} == {(4, 0.305, 0.0, 0.31)}
+
+
+def test_importance_adds_up_the_attributions_of_every_row(spark, tiny, small_bundle):
+    from loanlens.operators.treeshap import tree_shap
+
+    model, _ = load_bundle(spark, small_bundle)
+    rows = M.fitting_rows(spark, tiny)
+    got = M.rank_features(rows, model, f"{small_bundle}/model/classifier").orderBy("slot").collect()
+    x = rows.select("loan_id", model.preprocessor.features_column().alias("x"))
+    each = tree_shap(x, "x", f"{small_bundle}/model/classifier", len(model.feature_names)).collect()
+    means = np.abs(np.array([r["contributions"] for r in each])).mean(0)
+    assert np.allclose([r["mean_abs"] for r in got], means) and [r["feature"] for r in got] == model.feature_names
+    order = sorted(range(len(means)), key=lambda i: (-got[i]["mean_abs"], i))
+    assert [got[i]["rank"] for i in order] == list(range(1, len(means) + 1))
+    used = {f for f, v in enumerate(model.classifier.featureImportances.toArray()) if v > 0}
+    assert {r["slot"] for r in got if r["mean_abs"] > 0} == used
+    scores = {r["loan_id"]: r["score"] for r in model.score(rows).collect()}
+    for r in each[:50]:
+        assert scores[r["loan_id"]] == pytest.approx(1 / (1 + math.exp(-r["base_value"] - sum(r["contributions"]))))
+
+
+def test_pending_loans_are_scored_like_other_rows(spark, tiny, small_bundle):
+    from loanlens.plans.portfolio import pending_features
+    from loanlens.sources.tables import Tables
+
+    model, _ = load_bundle(spark, small_bundle)
+    pending = pending_features(Tables(spark, tiny))
+    got = M.score_pending(pending, model).collect()
+    loans = Tables(spark, tiny).loans.where("data_source = 'synthetic_daily' and loan_status is null")
+    assert sorted(r["loan_id"] for r in got) == sorted(r["loan_id"] for r in loans.collect())
+    own = {r["loan_id"]: r["score"] for r in model.score(pending).collect()}
+    for r in got:
+        assert (r["score"] is None) == (r["decision"] is None) == bool(r["missing"])
+        assert r["missing"] or (r["score"] == own[r["loan_id"]] and r["decision"] == ("REJECT" if r["score"] >= 0.53 else "APPROVE"))
