@@ -32,7 +32,9 @@ BYTE_MODEL, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: First bytes of characters that are no white space in any tokenizer's view.
 _BEGINS = np.array([0x21 <= b <= 0x7E or 0xC3 <= b <= 0xF4 and b not in (0xE1, 0xE2, 0xE3) for b in range(256)])
 #: Words that a worker remembers between batches, and the longest of them in bytes.
-REMEMBERED, LONGEST = 200_000, 64
+REMEMBERED, LONGEST = 100_000, 64
+#: Words that one call of a tokenizer encodes, which bounds its memory.
+AT_ONCE = 2000
 
 
 def byte_letters() -> dict[str, int]:
@@ -72,14 +74,19 @@ class Tokenizers:
 
     def align(self, texts: list[str]) -> list[tuple]:
         """:func:`align` for each text; remembers short ones."""
-        new = [t for t in texts if t not in self.known]
-        a = [e.ids for e in self.bytes.encode_batch([" " + t for t in new], add_special_tokens=False)]
-        b = self.pieces.encode(new, num_threads=1)
         if len(self.known) > REMEMBERED:
-            self.known = {t: self.known[t] for t in texts if t in self.known}
-        fresh = {t: align(x, y, self.a_bytes, self.b_bytes, " " + t) for t, x, y in zip(new, a, b, strict=True)}
-        out = [fresh[t] if t in fresh else self.known[t] for t in texts]
-        self.known.update((t, found) for t, found in fresh.items() if len(t) <= LONGEST)
+            self.known = {}
+        out = [self.known.get(t, ()) for t in texts]
+        new = [i for i, found in enumerate(out) if found == ()]
+        for first in range(0, len(new), AT_ONCE):
+            part = new[first : first + AT_ONCE]
+            words = [texts[i] for i in part]
+            a = [e.ids for e in self.bytes.encode_batch([" " + t for t in words], add_special_tokens=False)]
+            b = self.pieces.encode(words, num_threads=1)
+            for i, t, x, y in zip(part, words, a, b, strict=True):
+                out[i] = align(x, y, self.a_bytes, self.b_bytes, " " + t)
+                if len(t) <= LONGEST:
+                    self.known[t] = out[i]
         return out
 
 
