@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -80,9 +81,9 @@ def centred(vector: Column, n: int, sums: tuple) -> Column:
 
 
 def to_blocks(numbered: DataFrame, index: str, values: Column, n_rows: int, n_columns: int) -> BlockMatrix:
-    """Indexed rows as a distributed matrix of blocks."""
+    """Indexed rows as a distributed matrix of blocks, kept while it is in use since each product reads it several times."""
     indexed = numbered.select(F.col(index).cast("long").alias("index"), array_to_vector(values).alias("vector"))
-    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(indexed, "vector"), n_rows, n_columns).toBlockMatrix(BLOCK, BLOCK)
+    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(indexed, "vector"), n_rows, n_columns).toBlockMatrix(BLOCK, BLOCK).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def scatter(matrix: BlockMatrix, splits: int) -> np.ndarray:
