@@ -13,7 +13,8 @@ ordinary words are as novel as keys.
 from __future__ import annotations
 
 import re
-from itertools import pairwise
+from bisect import bisect_left
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,18 +74,31 @@ def surroundings(text: bytes, start: int, end: int) -> bytes:
     return before.replace(own, b" " * size)[-SURROUNDINGS:] + after.replace(own, b" " * size)[:SURROUNDINGS]
 
 
+class Covered:
+    """Tells whether a stretch of text overlaps any of some spans, by binary search."""
+
+    def __init__(self, spans: list[tuple[int, int, int]]) -> None:
+        spans = sorted(spans)
+        self.starts = [a for a, _, _ in spans]
+        self.reach = list(accumulate((b for _, _, b in spans), max))
+
+    def __call__(self, a: int, b: int) -> bool:
+        before = bisect_left(self.starts, b)
+        return before > 0 and self.reach[before - 1] > a
+
+
 def find_secrets(text: bytes, hex_runs: list[tuple[int, int]], key_runs: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     """Start, kind and end of each secret in one text, in order."""
     found = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= MIN_ACCESS_KEY]
     found += [(a, 2, b) for a, b in hex_runs]
-    certain = sorted(found)
+    covered = Covered(found)
     for a, b in (m.span(1) for m in GIVEN.finditer(text)):
-        if b - a >= MIN_GIVEN and not any(x < b and a < y for x, _, y in certain) and novelty(text[a:b], surroundings(text, a, b)) >= NOVELTY:
+        if b - a >= MIN_GIVEN and not covered(a, b) and novelty(text[a:b], surroundings(text, a, b)) >= NOVELTY:
             found.append((a, 3, b))
-    certain = sorted(found)
+    covered = Covered(found)
     for a, b in key_runs:
-        if not re.search(rb"[0-9]", text[a:b]) or not SENSITIVE.search(text, max(0, a - CONTEXT), a) or any(x < b and a < y for x, _, y in certain):
+        if not re.search(rb"[0-9]", text[a:b]) or not SENSITIVE.search(text, max(0, a - CONTEXT), a) or covered(a, b):
             continue
         if novelty(text[a:b], surroundings(text, a, b)) >= NOVELTY:
             found.append((a, 3, b))
