@@ -4,8 +4,12 @@ Documents and benchmark items are lower-cased (A-Z) and cut into words of ASCII
 letters, digits and non-ASCII characters. Both sides keep the smallest hash of
 ``GRAM`` consecutive words in every sliding window, so that any shared span of
 ``WINDOW`` words leaves one common fingerprint on both. The fingerprints are
-joined and each hit is extended word by word; spans of ``WINDOW`` words or more
-are reported. An item of fewer words is one fingerprint of its own length.
+joined and each hit is extended to the windows around it; those that an item
+holds are reported. An item of fewer words is one fingerprint of its own length.
+
+Equal fingerprints and equal windows of the benchmark are kept once, with the
+items that hold them, so that a line in thousands of items is compared once for
+each of its places in a document and not once for each pair of places.
 """
 
 from __future__ import annotations
@@ -58,82 +62,81 @@ class Words:
         return at, all_grams[at]
 
 
+class Passages:
+    """Distinct passages of some benchmark items, by hash, and the items that hold each."""
+
+    def __init__(self, hashes: np.ndarray, rows: np.ndarray) -> None:
+        order = np.lexsort((rows, hashes))
+        hashes, rows = hashes[order], rows[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
+        self.rows = rows[new]
+        self.keys, first = np.unique(hashes[new], return_index=True)
+        self.first = np.append(first, len(self.rows))
+        self.likely = np.zeros(1 << 20, bool)
+        self.likely[self.keys >> np.uint64(44)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Indexes into ``hashes`` of what is known here, and which passage each is."""
+        at = np.flatnonzero(self.likely[hashes >> np.uint64(44)])
+        passage = np.searchsorted(self.keys, hashes[at])
+        known = passage < len(self.keys)
+        known[known] = self.keys[passage[known]] == hashes[at][known]
+        return at[known], passage[known]
+
+    def holders(self, text: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For texts that hold passages, every pair of a text and an item row."""
+        if not len(text):
+            return text, passage
+        text, passage = np.unique(np.stack([text, passage], 1), axis=0).T
+        count = self.first[passage + 1] - self.first[passage]
+        steps = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        return np.repeat(text, count), self.rows[np.repeat(self.first[passage], count) + steps]
+
+
 class Fingerprints:
-    """Sorted fingerprints of a block of benchmark items, ready to be joined."""
+    """Fingerprints, windows and short items of a block of the benchmark, ready to be joined."""
 
     def __init__(self, items: pa.Table, window: int, gram: int) -> None:
         self.ids = np.array(["" if x is None else x for x in items.column("item_id").to_pylist()], object)
         words = Words(items.column("text").combine_chunks())
-        self.hashes, self.row = words.hashes, words.row
-        sizes = np.diff(words.first)
-        self.sizes = [int(n) for n in np.unique(sizes[(sizes > 0) & (sizes < window)])]
-        self.long = self._sorted(*words.winnow(window, gram))
+        at, hashes = words.winnow(window, gram)
+        self.marks = Passages(hashes, np.zeros(len(at), np.int64))
+        at, hashes = words.grams(window)
+        self.windows = Passages(hashes, words.row[at])
         self.short = {}
-        for n in self.sizes:
-            starts = words.first[:-1][sizes == n]
-            self.short[n] = self._sorted(starts, words.ranges(starts, starts + n))
-
-    @staticmethod
-    def _sorted(at: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        order = np.argsort(hashes, kind="stable")
-        seen = np.zeros(1 << 20, bool)
-        seen[hashes >> np.uint64(44)] = True
-        return hashes[order], at[order], seen
-
-
-def join(hashes: np.ndarray, side: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Every pair of an index into ``hashes`` and a benchmark position with the same fingerprint."""
-    keys, at, seen = side
-    likely = np.flatnonzero(seen[hashes >> np.uint64(44)])
-    low, high = np.searchsorted(keys, hashes[likely]), np.searchsorted(keys, hashes[likely], "right")
-    count = high - low
-    steps = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    return np.repeat(likely, count), at[np.repeat(low, count) + steps]
-
-
-def extend(words: Words, at: np.ndarray, items: Fingerprints, there: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Grow each hit as far as a window that holds it can reach; start, end and item row of what is long enough."""
-
-    def same(shift: int, edge: int) -> np.ndarray:
-        a, b = at + shift, there + shift
-        inside = (a >= 0) & (a < len(words.hashes)) & (b >= 0) & (b < len(items.hashes))
-        a, b = np.where(inside, a, 0), np.where(inside, b, 0)
-        return inside & (words.row[a] == words.row[at + edge]) & (items.row[b] == items.row[there + edge]) & (words.hashes[a] == items.hashes[b])
-
-    exact = np.ones(len(at), bool)
-    for i in range(gram):
-        exact &= same(i, 0)
-    left, right, grows = np.zeros(len(at), np.int64), np.full(len(at), gram), exact.copy()
-    for i in range(1, window - gram + 1):
-        grows &= same(-i, 0)
-        left += grows
-    grows = exact.copy()
-    for i in range(gram, window):
-        grows &= same(i, 0)
-        right += grows
-    long = exact & (left + right >= window)
-    return (at - left)[long], (at + right)[long], items.row[there[long]]
+        sizes = np.diff(words.first)
+        for n in np.unique(sizes[(sizes > 0) & (sizes < window)]).tolist():
+            rows = np.flatnonzero(sizes == n)
+            self.short[n] = Passages(words.ranges(words.first[rows], words.first[rows] + n), rows)
+
+
+def extend(words: Words, at: np.ndarray, window: int, gram: int) -> np.ndarray:
+    """Starts of all windows within one text that hold a gram at one of the positions ``at``."""
+    starts = np.unique(at[:, None] - np.arange(window - gram + 1))
+    starts = starts[(starts >= 0) & (starts <= len(words.hashes) - window)]
+    return starts[words.row[starts] == words.row[starts + window - 1]]
 
 
 def find_overlaps(texts: pa.Array, items: Fingerprints, window: int, gram: int) -> list[pa.Array]:
     words = Words(texts)
-    at, hashes = words.winnow(window, gram)
-    index, there = join(hashes, items.long)
-    found = [extend(words, at[index], items, there, window, gram)]
-    for n in items.sizes:
-        at, hashes = words.grams(n)
-        index, there = join(hashes, items.short[n])
-        found.append((at[index], at[index] + n, items.row[there]))
-    starts, ends, rows = (np.concatenate(x) for x in zip(*found, strict=True))
     change = np.zeros(len(words.hashes) + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, ends, -1)
+    named: dict[int, set[str]] = {}
+
+    def report(starts: np.ndarray, size: int, known: Passages) -> None:
+        index, passage = known.find(words.ranges(starts, starts + size))
+        np.add.at(change, starts[index], 1)
+        np.add.at(change, starts[index] + size, -1)
+        for text, row in zip(*(x.tolist() for x in known.holders(words.row[starts[index]], passage)), strict=True):
+            named.setdefault(text, set()).add(items.ids[row])
+
+    at, hashes = words.winnow(window, gram)
+    report(extend(words, at[items.marks.find(hashes)[0]], window, gram), window, items.windows)
+    for n, known in items.short.items():
+        report(words.grams(n)[0], n, known)
     hit = np.flatnonzero(np.cumsum(change[:-1]) > 0)
     bounds = np.searchsorted(hit, words.first)
     places = (hit - words.first[words.row[hit]]).astype(np.int32)
-    named: dict[int, set[str]] = {}
-    for text, row in np.unique(np.stack([words.row[starts], rows], 1), axis=0).tolist() if len(starts) else []:
-        named.setdefault(text, set()).add(items.ids[row])
     return [
         pa.array(np.diff(words.first)),
         pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(places)),
@@ -154,12 +157,12 @@ def mark_overlaps(
     string. A benchmark of more than ``BLOCK_BYTES`` of text is dealt into
     blocks by hash, and the documents pass them one after another.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    items = benchmark.select(F.col("item_id").cast("string"), F.coalesce(F.col("text"), F.lit("")).alias("text")).distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // BLOCK_BYTES) or 1
     out = None
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         shared = docs.sparkSession.sparkContext.broadcast(part.toArrow())
 
         def start(shared=shared):

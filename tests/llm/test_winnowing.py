@@ -1,5 +1,8 @@
 import random
 import re
+import time
+
+import pyarrow as pa
 
 from loanlens.llm import winnowing
 from tests.llm.cases import documents, odd_texts, prose
@@ -53,3 +56,27 @@ def test_empty_tables(spark):
     check(spark, ["some text", None], [(1, None)])
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert [r.item_ids for r in winnowing.mark_overlaps(documents(spark, ["a b"]), benchmark).collect()] == [[]]
+
+
+def test_a_line_common_to_items_and_text_takes_time_in_proportion():
+    line = "this line of exactly twelve words stands in every item and text"
+    items = winnowing.Fingerprints(pa.table({"item_id": [str(i) for i in range(2000)], "text": [f"x{i} {line} y{i}" for i in range(2000)]}), 10, 5)
+    seconds = []
+    for repeats in (1000, 4000):
+        texts = pa.array([" ".join(f"{line} z{i}" for i in range(repeats))])
+        start = time.process_time()
+        _, places, named = winnowing.find_overlaps(texts, items, 10, 5)
+        seconds.append(time.process_time() - start)
+        assert len(places[0]) == 12 * repeats and len(named[0]) == 2000
+    assert seconds[1] < 8 * seconds[0] + 0.5
+
+
+def test_copies_of_an_item_are_dealt_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(winnowing, "BLOCK_BYTES", 400)
+    text = "one passage that many items of the benchmark repeat word for word"
+    check(spark, [f"so {text}", "nothing here"], [(i, text) for i in range(20)])
+
+
+def test_no_documents(spark):
+    benchmark = spark.createDataFrame([(1, "a b")], "item_id long, text string")
+    assert winnowing.mark_overlaps(documents(spark, ["a b"]).limit(0), benchmark).count() == 0
