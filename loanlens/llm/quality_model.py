@@ -20,8 +20,10 @@ from loanlens.llm.text import BLANK_SEPARATED, LOWER, RangeHash, append_text_col
 
 #: Labelled texts to learn from at most, drawn by a hash of their id.
 TRAINING_TEXTS = 4000
-#: Words in a passage; a text of more than ``MAX_PASSAGES`` passages has longer ones.
-PASSAGE_WORDS, MAX_PASSAGES = 64, 256
+#: Words in a passage.
+PASSAGE_WORDS = 64
+#: Passages that a text may add to the fit; longer texts are cut into longer ones there, not when they are scored.
+FITTED_PASSAGES = 256
 ENCODED, ATTENDED = 24, 12
 #: Steps of the fit, and the labelled texts that each step looks at.
 STEPS, STEP_TEXTS = 800, 250
@@ -41,14 +43,17 @@ FEATURES = _KINDS + 3
 Weights = dict[str, np.ndarray]
 
 
-def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Features of all passages of some texts, and where each text's passages begin."""
+def encode_passages(texts: pa.Array, limit: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all passages of some texts, and where each text's passages begin.
+
+    With a ``limit``, texts that would have more passages are cut into that many longer ones.
+    """
     data, offsets = text_bytes(texts)
     starts, ends = find_words(data, offsets, BLANK_SEPARATED)
     row = row_of(offsets, starts)
     first = np.searchsorted(row, np.arange(len(texts) + 1))
     count = np.diff(first)
-    size = np.maximum(PASSAGE_WORDS, -(-count // MAX_PASSAGES))
+    size = np.maximum(PASSAGE_WORDS, -(-count // (limit or count.sum() + 1)))
     bags = np.maximum(1, -(-count // size))
     begin = np.append(0, np.cumsum(bags))
     if not len(starts):
@@ -123,7 +128,7 @@ def learn(labelled: DataFrame, limit: int = TRAINING_TEXTS) -> Weights | None:
     """Fit the model to at most ``limit`` rows with ``doc_id``, ``text`` and a 0/1 ``quality``; nothing without rows."""
 
     def features(texts: pa.Array) -> list[pa.Array]:
-        x, begin = encode_passages(texts)
+        x, begin = encode_passages(texts, FITTED_PASSAGES)
         return [pa.array([x[a:b].tobytes() for a, b in zip(begin[:-1], begin[1:], strict=True)], pa.binary())]
 
     rows = append_text_columns(draw(labelled, limit), lambda: features, "passages binary", keep=["quality"]).toArrow()
@@ -137,7 +142,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, text: str = "text", keep
     """Add ``score``, the probability that a text is good, learned from ``labelled``.
 
     Null and empty texts are one passage without characters. Without any label
-    every text scores 0.5.
+    every text scores 0.5. An input column named ``score`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(learn(labelled))
 

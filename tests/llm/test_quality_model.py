@@ -1,6 +1,8 @@
 import random
 import re
 
+import pyarrow as pa
+
 from loanlens.llm import quality_model
 from tests.llm.cases import documents, odd_texts, prose
 
@@ -29,3 +31,9 @@ def test_without_labels_or_rows(spark):
     none = docs.selectExpr("doc_id", "text", "cast(null as int) quality")
     assert [r.score for r in quality_model.score_quality(docs, none).collect()] == [0.5, 0.5]
     assert quality_model.score_quality(docs.limit(0), none).count() == 0
+
+
+def test_passages_of_long_texts_stay_short():
+    texts = pa.array(["word " * 64 * 1000, None, "a b"])
+    assert quality_model.encode_passages(texts)[1].tolist() == [0, 1000, 1001, 1002]
+    assert quality_model.encode_passages(texts, 10)[1].tolist() == [0, 10, 11, 12]
