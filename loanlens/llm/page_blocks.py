@@ -128,11 +128,14 @@ CUES = {
 def invent_page(rng: random.Random) -> tuple[str, list[bool]]:
     """A made-up page, and for each of its leaf blocks whether it belongs to the article."""
     out, labels = ["<!DOCTYPE html><html><head><title>x</title></head><body>"], []
+    punctuated, paragraph = rng.random() < 0.5, rng.choice(["p", "p", "p", "div"])
 
     def words(low: int, high: int, cues: str = "") -> str:
         made = ["".join(rng.choices(("an", "er", "the", "on", "ti", "qu", "es", "ou"), k=rng.randint(1, 4))) for _ in range(rng.randint(low, high))]
         if cues and rng.random() < 0.5:
             made[rng.randrange(len(made))] = rng.choice(cues.split())
+        if punctuated and len(made) > 5:
+            made = [w + rng.choice(["", "", "", "", "", "", "", ",", ","]) for w in made[:-1]] + [made[-1] + "."]
         return " ".join(made)
 
     def leaf(tag: str, text: str, keep: bool, link: bool = False) -> None:
@@ -141,6 +144,9 @@ def invent_page(rng: random.Random) -> tuple[str, list[bool]]:
 
     def opened(kind: str) -> str:
         names = ARTICLE_NAMES if kind == "article" else OTHER_NAMES[kind]
+        if kind == "article" and rng.random() < 0.1:
+            out.append("<table><tr><td>")
+            return "</td></tr></table>"
         own = {"article": rng.choice(["article", "main"])} | ELEMENTS
         if kind in own and rng.random() < 0.6:
             tag, named = own[kind], rng.random() < 0.4
@@ -150,8 +156,9 @@ def invent_page(rng: random.Random) -> tuple[str, list[bool]]:
         return f"</{tag}>"
 
     def other(kind: str) -> None:
-        end = opened(kind)
-        if kind in ("menu", "side", "footer") and rng.random() < 0.7:
+        bare = kind == "menu" and rng.random() < 0.2
+        end = "" if bare else opened(kind)
+        if bare or (kind in ("menu", "side", "footer") and rng.random() < 0.7):
             out.append("<ul>")
             for _ in range(rng.randint(2, 9)):
                 leaf("li", words(1, 5, CUES[kind]), False, True)
@@ -173,7 +180,7 @@ def invent_page(rng: random.Random) -> tuple[str, list[bool]]:
     for _ in range(rng.choice([1, 2, 4, 8, 16, 30])):
         roll = rng.random()
         if roll < 0.75:
-            leaf("p", words(1, 80), True)
+            leaf(paragraph, words(1, 80), True)
         elif roll < 0.82:
             leaf(rng.choice(["h2", "h3"]), words(1, 8), True)
         elif roll < 0.9:

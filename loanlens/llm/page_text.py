@@ -23,7 +23,7 @@ from loanlens.llm.page_blocks import Block, invent_page, leaf_blocks
 from loanlens.llm.text import append_text_columns, read_documents
 
 BUCKETS, WIDTH, HIDDEN = 4096, 12, 16
-TRAINING_PAGES, STEPS, BATCH = 1500, 350, 16
+TRAINING_PAGES, STEPS, BATCH = 1500, 500, 16
 
 Weights = dict[str, np.ndarray]
 Sequences = tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]
@@ -50,11 +50,14 @@ def vectors(blocks: list[tuple[list[int], list[int], list[float]]], table: np.nd
     return np.concatenate([*means, np.array([b[2] for b in blocks])], 1)
 
 
-def lstm(x: np.ndarray, mask: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, list]:
-    """States of an LSTM over (step, page, input); masked steps leave a page's state alone."""
+def lstm(x: np.ndarray, mask: np.ndarray, w: np.ndarray, trace: list | None = None) -> np.ndarray:
+    """States of an LSTM over (step, page, input); masked steps leave a page's state alone.
+
+    What the gradient needs of each step is added to ``trace``, if there is one.
+    """
     n = w.shape[1] // 4
     h = c = np.zeros((x.shape[1], n))
-    states, trace = np.zeros((len(x), x.shape[1], n)), []
+    states = np.zeros((len(x), x.shape[1], n))
     one = np.ones((x.shape[1], 1))
     for t in range(len(x)):
         joined = np.concatenate([x[t], h, one], 1)
@@ -63,11 +66,12 @@ def lstm(x: np.ndarray, mask: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, li
         g = np.tanh(gates[:, 3 * n :])
         m = mask[t][:, None]
         new = f * c + i * g
-        trace.append((joined, i, f, o, g, c, np.tanh(new), m))
+        if trace is not None:
+            trace.append((joined, i, f, o, g, c, np.tanh(new), m))
         c = m * new + (1 - m) * c
         h = m * o * np.tanh(new) + (1 - m) * h
         states[t] = h
-    return states, trace
+    return states
 
 
 def lstm_gradient(above: np.ndarray, trace: list, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,11 +100,12 @@ def pad(lengths: np.ndarray, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return x, mask.astype(float)
 
 
-def predict(weights: Weights, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, tuple]:
-    ahead, a = lstm(x, mask, weights["ahead"])
-    back, b = lstm(x[::-1], mask[::-1], weights["back"])
+def predict(weights: Weights, x: np.ndarray, mask: np.ndarray, traces: tuple[list, list] | tuple[None, None] = (None, None)) -> tuple[np.ndarray, np.ndarray]:
+    """Probability that each block belongs to the article, and the states it was read from."""
+    ahead = lstm(x, mask, weights["ahead"], traces[0])
+    back = lstm(x[::-1], mask[::-1], weights["back"], traces[1])
     states = np.concatenate([ahead, back[::-1], np.ones((*mask.shape, 1))], 2)
-    return 1 / (1 + np.exp(-np.clip(states @ weights["out"], -30, 30))), (states, a, b)
+    return 1 / (1 + np.exp(-np.clip(states @ weights["out"], -30, 30))), states
 
 
 @lru_cache(maxsize=1)
@@ -123,7 +128,8 @@ def train(pages: int = TRAINING_PAGES, steps: int = STEPS, seed: int = 7) -> Wei
         blocks = [b for c in chosen for b in c[0]]
         x, mask = pad(lengths, vectors(blocks, weights["table"]))
         labels, _ = pad(lengths, np.concatenate([c[1] for c in chosen])[:, None])
-        found, (states, a, b) = predict(weights, x, mask)
+        a, b = [], []
+        found, states = predict(weights, x, mask, (a, b))
         error = (found - labels[:, :, 0]) * mask / mask.sum()
         above = error[:, :, None] * weights["out"]
         dx, ahead = lstm_gradient(above[:, :, :HIDDEN], a, weights["ahead"])

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 from loanlens.llm import page_text
 from loanlens.llm.page_blocks import invent_page, leaf_blocks
@@ -43,3 +44,21 @@ def test_odd_pages(spark):
     assert [got[i] for i in range(3)] == ["", "", ""]
     assert got[3] == got[4] == "\n\n".join(["Title", *["some words of the story"] * 3000])
     assert page_text.extract_text(pages(spark, ["x"]).limit(0)).count() == 0
+
+
+def test_a_long_page_takes_little_memory_for_each_block():
+    weights, blocks = page_text.train(), leaf_blocks("<p>some words of the story</p>" * 20_000)
+    tracemalloc.start()
+    labels = page_text.label_pages([blocks], weights)[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(labels) == 20_000 and peak < 3000 * len(blocks)
+
+
+def test_reads_pages_in_other_styles(spark):
+    # Written by hand for this test, unlike the pages that the labeller learns from.
+    story = ["The council met on Tuesday to discuss the new bridge, which has been delayed twice.", "Residents said that they had waited long enough, and asked for a firm date.", "A final vote is expected next month, after the budget has been reviewed."]
+    table = "<html><body><table><tr><td><a href=/>Start</a> <a href=/n>News</a></td></tr><tr><td>" + "".join(f"<p>{p}</p>" for p in story) + "</td></tr></table></body></html>"
+    plain = "<body><ul><li><a href=/>Home</a><li><a href=/a>About</a></ul><main>" + "".join(f"<div>{p}</div>" for p in story) + "</main><footer><a href=/p>Privacy</a></footer>"
+    for row in page_text.extract_text(pages(spark, [table, plain])).collect():
+        assert all(p in row.text for p in story) and "Privacy" not in row.text and "Home" not in row.text
