@@ -45,11 +45,16 @@ def _with_totals(cum: DataFrame, by: Sequence[str]) -> DataFrame:
 def roc_auc(df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = ()) -> DataFrame:
     """``n``, ``n_pos`` and ROC-AUC per group: the share of (positive, negative)
     pairs where the positive scores higher, ties counting half. NULL if a class is absent."""
+    return auc_and_scores(df, score, label, by).drop("n_scores")
+
+
+def auc_and_scores(df: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = ()) -> DataFrame:
+    """``roc_auc`` with ``n_scores``, the number of distinct scores."""
     by = list(by)
     counts = class_counts(df, score, label, by)
     cum = running_totals(counts, "score", ["neg"], by=by)  # negatives at or below
     out = cum.groupBy(*by).agg(
-        F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count("*").alias("n_scores"),
         F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + F.col("neg") / 2.0)).alias("__wins"),
     )
     return out.select(
@@ -57,6 +62,7 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label", by: Seque
         (F.col("P") + F.col("N")).cast("bigint").alias("n"),
         F.col("P").cast("bigint").alias("n_pos"),
         F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("__wins") / (F.col("P") * F.col("N"))).alias("roc_auc"),
+        "n_scores",
     )
 
 

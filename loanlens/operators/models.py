@@ -129,12 +129,13 @@ def fit_classifier(frame: DataFrame, kind: str, n_trees: int = N_TREES, weighted
 
 
 def fit_scoring_model(rows: DataFrame, feature_set: str = "at_application", kind: str = "logistic",
-                      sampler: str | None = None, n_trees: int = N_TREES, seed: int = SEED) -> ScoringModel:
+                      sampler: str | None = None, n_trees: int = N_TREES, seed: int = SEED,
+                      recall: float | None = None) -> ScoringModel:
     """Fit preprocessing, an optional oversampler and a classifier on labelled rows.
 
     The preprocessor is fitted on ``rows`` only. With ``sampler='smote'`` the
     synthetic rows are used for fitting and no class weight is applied; scoring
-    never oversamples.
+    never oversamples. ``recall`` lets the oversampler search approximately.
     """
     from loanlens.operators.smote import smote
 
@@ -142,7 +143,7 @@ def fit_scoring_model(rows: DataFrame, feature_set: str = "at_application", kind
     frame = training_frame(rows, pre)
     n_rows = frame.count()
     if sampler == "smote":
-        frame = smote(frame, seed=seed)
+        frame = smote(frame, seed=seed, recall=recall)
         clf, params = fit_classifier(frame.select("label", "features"), kind, n_trees, weighted=False)
     elif sampler is None:
         clf, params = fit_classifier(frame, kind, n_trees)

@@ -135,9 +135,8 @@ def single_feature_auc(features: DataFrame, numerics: Sequence[str] = AUC_NUMERI
     """ROC-AUC of each raw numeric against the label (NULL values left out), and |AUC - 0.5|."""
     labelled = features.where(F.col("loan_status").isNotNull())
     long = melt(labelled, numerics, "double", keep=["loan_status"]).where(F.col("value").isNotNull())
-    distinct = long.groupBy("column").agg(F.count_distinct("value").alias("__k"))
-    auc = metrics.roc_auc(long, score="value", label="loan_status", by=["column"])
-    out = auc.join(distinct, "column").where((F.col("__k") >= 2) & F.col("roc_auc").isNotNull())
+    auc = metrics.auc_and_scores(long, score="value", label="loan_status", by=["column"])
+    out = auc.where((F.col("n_scores") >= 2) & F.col("roc_auc").isNotNull())
     return out.select(
         "column", F.round("roc_auc", 4).alias("auc"), F.round(F.abs(F.col("roc_auc") - 0.5), 4).alias("separation_strength")
     )

@@ -1,4 +1,4 @@
-"""SMOTE oversampling with exact nearest neighbours (Chawla et al., 2002).
+"""SMOTE oversampling with nearest neighbours (Chawla et al., 2002).
 
 The exact k-nearest-neighbour search among minority rows avoids comparing
 every pair:
@@ -17,6 +17,11 @@ every pair:
   query block) group is one pandas task that computes a distance matrix and
   keeps only each query's k best candidates. A group-limited window merges
   the partial lists.
+
+In many dimensions the bounds exclude few cells. Given a ``recall`` below 1, a
+query visits only its nearest cells. How many is measured: a bounded sample of
+queries is compared with every row, and the cells in which their true
+neighbours lie tell how far the others have to look.
 """
 
 from __future__ import annotations
@@ -38,6 +43,8 @@ K_NEIGHBOURS = 5
 BLOCK_ROWS = 20_000
 # Upper limit on pivots; the pivot-to-pivot matrix (MAX_PIVOTS^2 doubles) is held per task.
 MAX_PIVOTS = 2048
+# Rows per cell if the search may be approximate, and the queries whose true neighbours are looked up to set its reach.
+CELL_ROWS, SAMPLED_QUERIES = 256, 500
 # Relative slack on the pruning bounds, so rounding never drops a true neighbour.
 _SLACK = 1e-9
 
@@ -96,8 +103,45 @@ def _assign_cells(piv: np.ndarray):
     return run
 
 
-def _target_cells(piv: np.ndarray, piv_ids: np.ndarray, n_cell: np.ndarray, radius: np.ndarray, k: int):
-    """For each query row, one copy per cell that may hold one of its k nearest rows.
+def _near_cells(d: np.ndarray, n_cell: np.ndarray, reach: int, k: int) -> np.ndarray:
+    """Which cells each row visits: the ``reach`` nearest, and more while those hold too few rows."""
+    order = np.argsort(d, axis=1, kind="stable")
+    before = np.cumsum(n_cell[order], axis=1) - n_cell[order]
+    near = np.zeros(d.shape, bool)
+    np.put_along_axis(near, order, (np.arange(d.shape[1]) < reach) | (before <= k), axis=1)
+    return near
+
+
+def _best_of_batch(sample: np.ndarray, sample_ids: np.ndarray, k: int):
+    """The k rows of each batch that are nearest to each sampled query, with their cells."""
+    def run(batches):
+        for b in batches:
+            d = _pivot_distances(_features(b, sample.shape[1]), sample).T
+            d[sample_ids[:, None] == b["loan_id"].to_numpy()[None, :]] = np.inf
+            best = np.argsort(d, axis=1, kind="stable")[:, :k]
+            q = np.repeat(np.arange(len(sample)), best.shape[1])
+            found = pd.DataFrame({"query": q, "dist": d[q, best.ravel()], "cell": b["cell"].to_numpy()[best.ravel()]})
+            yield found[np.isfinite(found["dist"])]
+    return run
+
+
+def _measured_reach(assigned: DataFrame, piv: np.ndarray, k: int, recall: float) -> int:
+    """How many of its nearest cells a query has to visit so that this share of the true neighbours is found."""
+    chosen = assigned.orderBy(F.xxhash64(F.lit("knn-sample"), "loan_id"), "loan_id").limit(SAMPLED_QUERIES).collect()
+    sample = np.array([list(r["features"]) for r in chosen], dtype=float)
+    near = assigned.mapInPandas(_best_of_batch(sample, np.array([r["loan_id"] for r in chosen]), k), "query int, dist double, cell int")
+    w = Window.partitionBy("query").orderBy("dist", "cell")
+    true = near.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= k).select("query", "cell").toPandas()
+    if true.empty:
+        return 1
+    place = np.argsort(np.argsort(_pivot_distances(sample, piv), axis=1, kind="stable"), axis=1)
+    return int(np.quantile(place[true["query"], true["cell"]], recall, method="higher")) + 1
+
+
+def _target_cells(piv: np.ndarray, piv_ids: np.ndarray, n_cell: np.ndarray, radius: np.ndarray, k: int,
+                  reach: int | None = None):
+    """For each query row, one copy per cell that may hold one of its k nearest rows,
+    or per cell within ``reach``.
 
     Upper bound on the k-th neighbour distance: the k-th nearest pivot other
     than the row itself (pivots are rows), or the own-cell diameter bound
@@ -132,7 +176,8 @@ def _target_cells(piv: np.ndarray, piv_ids: np.ndarray, n_cell: np.ndarray, radi
                     plane = np.where(gap > 0, (d ** 2 - d_own[:, None] ** 2) / (2 * gap), 0.0)
                 lb = np.maximum(d - radius[None, :], plane)
                 tol = ub * (1 + _SLACK) + _SLACK
-                need = (lb <= tol[:, None]) & alive[None, :]
+                need = (lb <= tol[:, None]) if reach is None else _near_cells(d, n_cell, reach, k)
+                need &= alive[None, :]
                 need[rows, o] = True
                 r, c = np.nonzero(need)
                 out_id.append(ids[s:s + step][r])
@@ -150,9 +195,14 @@ def _lookup(values: np.ndarray, index: str):
     return F.element_at(F.array(*[F.lit(int(v)) for v in values]), F.col(index) + 1)
 
 
-def nearest_neighbours(minority: DataFrame, k: int = K_NEIGHBOURS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest_neighbours(minority: DataFrame, k: int = K_NEIGHBOURS, block_rows: int = BLOCK_ROWS,
+                       recall: float | None = None, cell_rows: int = CELL_ROWS) -> DataFrame:
     """(query_id, cand_id, dist, rank): each minority row's k nearest other
-    minority rows by Euclidean distance, ties by smaller loan_id."""
+    minority rows by Euclidean distance, ties by smaller loan_id.
+
+    With a ``recall``, about that share of them is found, measured on a sample,
+    and the rest are the nearest of the rows looked at.
+    """
     from loanlens.session import ship_package
 
     spark = minority.sparkSession
@@ -174,7 +224,7 @@ def nearest_neighbours(minority: DataFrame, k: int = K_NEIGHBOURS, block_rows: i
     n = search.count()
     if n == 0:
         return extra
-    m = max(1, min(MAX_PIVOTS, math.ceil(n / block_rows)))
+    m = max(1, min(MAX_PIVOTS, math.ceil(n / (block_rows if recall is None else min(block_rows, cell_rows)))))
     # Pivots: the m search rows with the smallest hash, a bounded top-m.
     pivots = search.orderBy(F.xxhash64(F.lit("knn-pivot"), "loan_id"), "loan_id").limit(m).collect()
     piv = np.array([list(r["features"]) for r in pivots], dtype=float)
@@ -186,8 +236,9 @@ def nearest_neighbours(minority: DataFrame, k: int = K_NEIGHBOURS, block_rows: i
     for s in stats:
         n_cell[s["cell"]], radius[s["cell"]] = s["n"], s["r"]
 
+    reach = None if recall is None else _measured_reach(assigned, piv, k, recall)
     targets = cut_lineage(assigned.select("loan_id", "features", "cell").mapInPandas(
-        _target_cells(piv, piv_ids, n_cell, radius, k), "loan_id long, features array<double>, cell int"))
+        _target_cells(piv, piv_ids, n_cell, radius, k, reach), "loan_id long, features array<double>, cell int"))
     visits = np.zeros(len(piv), dtype=int)
     for s in targets.groupBy("cell").count().collect():
         visits[s["cell"]] = s["count"]
@@ -213,14 +264,16 @@ def nearest_neighbours(minority: DataFrame, k: int = K_NEIGHBOURS, block_rows: i
     return found.unionByName(extra)
 
 
-def smote(rows: DataFrame, seed: int = 42, k: int = K_NEIGHBOURS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def smote(rows: DataFrame, seed: int = 42, k: int = K_NEIGHBOURS, block_rows: int = BLOCK_ROWS,
+          recall: float | None = None) -> DataFrame:
     """All input rows (synthetic false) plus n_neg - n_pos synthetic defaults.
 
     ``rows`` holds loan_id, label (0/1) and features (array<double>); rows
     without a label are returned but play no part in the sampling. Each
     synthetic row is x + u (y - x) for a default x drawn with replacement,
     y one of x's k nearest default neighbours and u uniform in [0, 1], all
-    drawn from seeded hashes of the synthetic row number.
+    drawn from seeded hashes of the synthetic row number. With a ``recall``
+    the neighbours are searched for approximately.
     """
     spark = rows.sparkSession
     minority = cut_lineage(rows.where(F.col("label") == 1).select("loan_id", "features"))
@@ -230,7 +283,7 @@ def smote(rows: DataFrame, seed: int = 42, k: int = K_NEIGHBOURS, block_rows: in
     base = rows.select("loan_id", F.lit(False).alias("synthetic"), F.col("label").cast("int"), "features")
     if n_new == 0 or c["__P"] < 2:
         return base
-    knn = nearest_neighbours(minority, k, block_rows)
+    knn = nearest_neighbours(minority, k, block_rows, recall)
     lists = knn.groupBy("query_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "cand_id"))).alias("__nbrs")
     )

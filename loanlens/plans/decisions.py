@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.operators import explain, metrics, scores, thresholds
+from loanlens.operators import calibrate, explain, metrics, scores, thresholds
 from loanlens.plans.portfolio import ML_FEATURES_CTE, features_of
 from loanlens.schema import ML_FEATURE_COLUMNS
 from loanlens.session import checkpoint_root
@@ -258,6 +258,11 @@ def calibration_table(spark: SparkSession, folder: str) -> DataFrame:
     return thresholds.calibration_table(scored(spark, folder))
 
 
+def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """What default probability each logged score of each deployed model stands for, by actual outcomes."""
+    return calibrate.calibrate_scores(scored(spark, folder, None))
+
+
 def approx_score_deciles(spark: SparkSession, folder: str) -> DataFrame:
     return thresholds.approx_score_deciles(scored(spark, folder))
 

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.ordering import attach_row
-from loanlens.operators import explain, features as feat, metrics, models, thresholds, validate
+from loanlens.operators import calibrate, explain, features as feat, metrics, models, thresholds, validate
 from loanlens.operators.bundle import load_bundle, read_manifest, save_bundle, validate_manifest
 from loanlens.operators.scores import decide
-from loanlens.operators.smote import smote
+from loanlens.operators.smote import nearest_neighbours, smote
 from loanlens.operators.treeshap import sum_attributions
 from loanlens.operators.treeshap import tree_shap as shap_table
 from loanlens.plans.portfolio import features_of, pending_features
@@ -160,6 +160,14 @@ def smote_oversample(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
     return smote(models.feature_frame(rows, pre), seed=seed)
 
 
+def approx_default_neighbours(spark: SparkSession, folder: str, recall: float = 0.95) -> DataFrame:
+    """Each defaulted loan's five nearest other defaults, searched so that ``recall`` of them are true ones."""
+    rows = fitting_rows(spark, folder)
+    defaults = models.feature_frame(rows, feat.fit_preprocessor(rows)).where("label = 1")
+    return nearest_neighbours(cut_lineage(defaults.select("loan_id", "features")), recall=recall).select(
+        F.col("query_id").alias("loan_id"), F.col("rank").alias("position"), F.col("cand_id").alias("neighbour_id"), F.col("dist").alias("distance"))
+
+
 def _logistic(spark: SparkSession, folder: str) -> models.ScoringModel:
     return models.fit_scoring_model(cut_lineage(fitting_rows(spark, folder)), "at_application", "logistic")
 
@@ -342,7 +350,8 @@ def ensure_bundle(spark: SparkSession, folder: str, feature_set: str = "at_appli
     row count against an independent count, cross-validates, prices the
     cross-validated scores to find the model's own cutoff, validates the
     manifest and publishes the bundle by renaming a finished staging folder.
-    The priced scores stay beside the model as ``cutoffs``.
+    The priced scores stay beside the model as ``cutoffs``, the
+    cross-validated ones as ``held_out``.
     """
     from loanlens.plans.publish import _fs, path_exists
 
@@ -368,6 +377,7 @@ def ensure_bundle(spark: SparkSession, folder: str, feature_set: str = "at_appli
     }
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     cutoffs.coalesce(1).write.parquet(f"{staging}/cutoffs")
+    scored.write.parquet(f"{staging}/held_out")
     save_bundle(spark, staging, model, manifest, expected_n_rows=n_counted)
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, path)
@@ -526,3 +536,19 @@ def score_pending_loans(spark: SparkSession, folder: str, cutoff: float = DEFAUL
     path = f"{checkpoint_root(spark)}/predictions/{uuid.uuid4().hex}"
     score_pending(pending_features(Tables(spark, folder)), model, cutoff).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def forecast_pending_losses(spark: SparkSession, folder: str, n_trees: int = models.N_TREES) -> DataFrame:
+    """Expected defaults and losses per grade of the daily loans without an outcome.
+
+    The loans are on the books, so the portfolio model may read their grade and
+    rate; it is kept as a bundle of its own. Its scores become probabilities by
+    what happened to loans that it scored without having seen them.
+    """
+    path = ensure_bundle(spark, folder, "portfolio", n_trees)
+    model, _ = load_bundle(spark, path)
+    calibration = calibrate.fit_calibration(calibrate.outcome_rates(spark.read.parquet(f"{path}/held_out")))
+    pending = cut_lineage(pending_features(Tables(spark, folder)))
+    complete = feat.complete_rows(pending, "portfolio")
+    missing = pending.where(F.array_contains(F.array(*[F.col(c).isNull() for c in model.preprocessor.numeric]), True))
+    return calibrate.forecast_losses(model.score(complete, keep=["loan_grade", "loan_amnt"]), missing, calibration)

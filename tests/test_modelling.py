@@ -169,3 +169,28 @@ def test_bundle_is_refused_once_its_data_or_features_change(spark, tiny, tmp_pat
     (stale / "manifest.json").write_text(json.dumps({**saved, "feature_names": saved["feature_names"][1:]}))
     with pytest.raises(BundleError, match="retrain"):
         load_bundle(spark, str(stale))
+
+
+def test_approximate_neighbours_reach_their_recall(spark):
+    rng = np.random.default_rng(8)
+    pts = rng.normal(size=(40, 12))[rng.integers(0, 40, 2500)] + rng.normal(size=(2500, 12)) * 0.7
+    pts[:300] = pts[0]  # a vector that many rows share
+    rows = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)], "loan_id long, features array<double>")
+    got = nearest_neighbours(rows, recall=0.95, cell_rows=60).collect()
+    assert len(got) == 5 * len(pts) == len({(r["query_id"], r["cand_id"]) for r in got}) and all(r["query_id"] != r["cand_id"] for r in got)
+    true = {}
+    for i, p in enumerate(pts):
+        true[i] = np.partition(np.sqrt(((np.delete(pts, i, 0) - p) ** 2).sum(1)), 4)[4]
+    assert sum(r["dist"] <= true[r["query_id"]] * (1 + 1e-9) for r in got) > 0.93 * len(got)
+
+
+def test_approximate_neighbours_of_few_rows_are_all_others(spark):
+    rows = spark.createDataFrame([(i, [float(i)]) for i in range(4)], "loan_id long, features array<double>")
+    assert nearest_neighbours(rows, recall=0.9, cell_rows=1).count() == 12
+    assert nearest_neighbours(rows.limit(0), recall=0.9).count() == 0
+
+
+def test_default_neighbours_of_the_book(spark, sf001):
+    got = M.approx_default_neighbours(spark, sf001).collect()
+    defaults = M.fitting_rows(spark, sf001).where("loan_status = 1").count()
+    assert len(got) == 5 * defaults and {r["position"] for r in got} == {1, 2, 3, 4, 5}
