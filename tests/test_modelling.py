@@ -1,14 +1,16 @@
 import json
 import math
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens.operators import features as feat
 from loanlens.operators import models
 from loanlens.operators.bundle import BundleError, load_bundle, save_bundle, validate_manifest
-from loanlens.operators.smote import nearest_neighbours, smote
+from loanlens.operators.smote import _block_pair_knn, _target_cells, nearest_neighbours, smote
 from loanlens.plans import modelling as M
 from loanlens.plans.portfolio import ml_features
 from loanlens.schema import model_inputs
@@ -194,3 +196,27 @@ def test_default_neighbours_of_the_book(spark, sf001):
     got = M.approx_default_neighbours(spark, sf001).collect()
     defaults = M.fitting_rows(spark, sf001).where("loan_status = 1").count()
     assert len(got) == 5 * defaults and {r["position"] for r in got} == {1, 2, 3, 4, 5}
+
+
+def test_a_block_of_neighbours_needs_no_difference_of_every_pair():
+    """2,000 against 20,000 rows of 40 features: all differences at once would take 12 GB, one by one half a minute."""
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(20_000, 40)).round(1) + 1000.0
+    rows = pd.DataFrame({"loan_id": np.arange(len(x)), "features": list(x)})
+    began = time.process_time()
+    got = _block_pair_knn(5)(rows[:2000], rows.sample(frac=1, random_state=1))
+    assert time.process_time() - began < 10
+    assert len(got) == 10_000
+    for i in range(0, 2000, 400):
+        d = ((x - x[i]) ** 2).sum(1)
+        d[i] = np.inf
+        assert got["cand_id"][got["query_id"] == i].tolist() == np.argsort(d, kind="stable")[:5].tolist()
+
+
+def test_copies_for_many_cells_are_handed_on_in_portions():
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(5000, 6))
+    rows = pd.DataFrame({"loan_id": np.arange(5000), "features": list(x), "cell": np.zeros(5000, int)})
+    cells = _target_cells(x[:40], np.arange(40), np.full(40, 125), np.full(40, 9.0), 5, reach=30)
+    parts = list(cells([rows]))
+    assert sum(map(len, parts)) >= 30 * 5000 and max(map(len, parts)) <= 20_000
