@@ -199,7 +199,7 @@ def test_default_neighbours_of_the_book(spark, sf001):
 
 
 def test_a_block_of_neighbours_needs_no_difference_of_every_pair():
-    """2,000 against 20,000 rows of 40 features: all differences at once would take 12 GB, one by one half a minute."""
+    """2,000 against 20,000 rows of 40 features: all differences at once would take 12 GB, row by row over ten seconds."""
     rng = np.random.default_rng(2)
     x = rng.normal(size=(20_000, 40)).round(1) + 1000.0
     rows = pd.DataFrame({"loan_id": np.arange(len(x)), "features": list(x)})
