@@ -1,8 +1,9 @@
 import numpy as np
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
-from loanlens.operators.boosting import fit_boosted
+from loanlens.operators.boosting import fit_all_boosted, fit_boosted
 
 
 def _rows(spark, n=800):
@@ -40,3 +41,17 @@ def test_a_tree_reads_the_rows_once_for_each_level(spark):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")
     spark.sparkContext._jsc.clearJobGroup()
     assert len(jobs) <= 12 * 3 + 6
+
+
+def test_models_fitted_together_share_their_passes(spark):
+    rows = _rows(spark)
+    parts = [rows, rows.where("id % 3 > 0"), rows.where("id % 3 < 2").withColumn("weight", F.lit(1.0))]
+    spark.sparkContext.setJobGroup("together", "count jobs")
+    together = fit_all_boosted(parts, 12, 3, 0.1)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = tracker.getJobIdsForGroup("together")
+    last_pass = tracker.getStageInfo(tracker.getJobInfo(max(jobs)).stageIds[0])
+    spark.sparkContext._jsc.clearJobGroup()
+    assert 12 * 3 <= len(jobs) <= 12 * 3 + 3 * 6
+    assert last_pass.numTasks == 3
+    assert [_scores(m, rows) for m in together] == [_scores(fit_boosted(p, 12, 3, 0.1), rows) for p in parts]
