@@ -3,6 +3,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from loanlens.operators import boosting
 from loanlens.operators.boosting import fit_all_boosted, fit_boosted
 
 
@@ -34,24 +35,48 @@ def test_scores_do_not_depend_on_the_order_of_rows(spark):
     assert _scores(fit_boosted(rows, 6, 4, 0.1), rows) == _scores(fit_boosted(rows.repartition(5), 6, 4, 0.1), rows)
 
 
-def test_a_tree_reads_the_rows_once_for_each_level(spark):
+def _spread(monkeypatch):
+    """Let 200 rows fill a task."""
+    monkeypatch.setattr(boosting, "TASK_ROWS", (200, 200))
+
+
+def test_a_tree_reads_the_rows_once_for_each_level(spark, monkeypatch):
     """Fits run hundreds of trees, so jobs that a tree needs besides its levels decide how long they take."""
+    _spread(monkeypatch)
     spark.sparkContext.setJobGroup("boosting", "count jobs")
-    fit_boosted(_rows(spark), 12, 3, 0.1)
+    fit_boosted(_rows(spark).repartition(4), 12, 3, 0.1)
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")
     spark.sparkContext._jsc.clearJobGroup()
-    assert len(jobs) <= 12 * 3 + 6
+    assert 12 * 3 <= len(jobs) <= 12 * 3 + 6
 
 
-def test_models_fitted_together_share_their_passes(spark):
-    rows = _rows(spark)
+def _fit_three(spark, rows):
+    """Three models fitted together, the frames they are fitted to, the number of jobs and that of the last job's tasks."""
     parts = [rows, rows.where("id % 3 > 0"), rows.where("id % 3 < 2").withColumn("weight", F.lit(1.0))]
     spark.sparkContext.setJobGroup("together", "count jobs")
+    before = set(spark.sparkContext.statusTracker().getJobIdsForGroup("together"))
     together = fit_all_boosted(parts, 12, 3, 0.1)
     tracker = spark.sparkContext.statusTracker()
-    jobs = tracker.getJobIdsForGroup("together")
-    last_pass = tracker.getStageInfo(tracker.getJobInfo(max(jobs)).stageIds[0])
+    jobs = set(tracker.getJobIdsForGroup("together")) - before
+    last_pass = tracker.getStageInfo(max(tracker.getJobInfo(max(jobs)).stageIds))
     spark.sparkContext._jsc.clearJobGroup()
-    assert 12 * 3 <= len(jobs) <= 12 * 3 + 3 * 6
-    assert last_pass.numTasks == 3
+    return together, parts, len(jobs), last_pass.numTasks
+
+
+def test_models_fitted_together_share_their_passes(spark, monkeypatch):
+    rows = _rows(spark).repartition(4).persist()
+    alone = [_scores(fit_boosted(p, 12, 3, 0.1), rows) for p in _fit_three(spark, rows)[1]]
+    _spread(monkeypatch)
+    together, _, n_jobs, n_tasks = _fit_three(spark, rows)
+    assert 12 * 3 <= n_jobs <= 12 * 3 + 3 * 6
+    assert n_tasks == 4 + 3 + 3
+    assert [_scores(m, rows) for m in together] == alone
+
+
+def test_models_of_few_rows_are_each_grown_in_one_task(spark):
+    """A job for each level of each tree would take minutes, however few the rows."""
+    rows = _rows(spark)
+    together, parts, n_jobs, n_tasks = _fit_three(spark, rows)
+    assert n_jobs <= 3 * 6
+    assert n_tasks == 3
     assert [_scores(m, rows) for m in together] == [_scores(fit_boosted(p, 12, 3, 0.1), rows) for p in parts]
