@@ -80,3 +80,22 @@ def test_models_of_few_rows_are_each_grown_in_one_task(spark):
     assert n_jobs <= 3 * 6
     assert n_tasks == 3
     assert [_scores(m, rows) for m in together] == [_scores(fit_boosted(p, 12, 3, 0.1), rows) for p in parts]
+
+
+def test_building_a_model_takes_no_call_to_the_jvm_for_each_node(spark, monkeypatch):
+    """Hundreds of trees have thousands of nodes; a call for each would take longer than the fit."""
+    client = spark.sparkContext._gateway._gateway_client
+    send = client.send_command
+
+    def built(depth: int):
+        splits = [[boosting.Split(0, 31, 3, k, k + 0.5) for k in range(2 ** level)] for level in range(depth)]
+        nodes = [np.column_stack([np.full(2 ** level, 16.0 / 2 ** level), np.arange(2 ** level), np.ones(2 ** level)]) for level in range(depth + 1)]
+        sent = []
+        monkeypatch.setattr(client, "send_command", lambda command, *args, **kwargs: sent.append(command) or send(command, *args, **kwargs))
+        model = boosting._as_model(spark, [boosting.Tree(splits, np.zeros(2 ** depth), nodes)] * 20, [1.0] * 20, 5)
+        monkeypatch.undo()
+        assert (model.getNumTrees, model.totalNumNodes, model.numFeatures) == (20, 20 * (2 ** (depth + 1) - 1), 5)
+        # The release of objects that are no longer used depends on Python's memory alone.
+        return len([c for c in sent if not c.startswith("m\nd\n")])
+
+    assert built(3) == built(1)
