@@ -99,3 +99,13 @@ def test_building_a_model_takes_no_call_to_the_jvm_for_each_node(spark, monkeypa
         return len([c for c in sent if not c.startswith("m\nd\n")])
 
     assert built(3) == built(1)
+
+
+def test_rows_that_one_task_fits_sooner_need_no_job_for_each_level(spark):
+    x = F.array((F.col("id") % 30).cast("double"), (F.col("id") % 7).cast("double"))
+    rows = spark.range(0, 120_000, 1, 4).select(x.alias("features"), F.expr("int(id % 30 + id % 7 > 17)").alias("label"), F.lit(1.0).alias("weight"))
+    spark.sparkContext.setJobGroup("middling", "count jobs")
+    fit_boosted(rows, 12, 3, 0.1)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("middling")
+    spark.sparkContext._jsc.clearJobGroup()
+    assert len(jobs) <= 6
